@@ -36,7 +36,9 @@ def build_session(
     merged.update(conf or {})
     for k, v in merged.items():
         b = b.config(k, v)
-    return b.getOrCreate()
+    spark = b.getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:
