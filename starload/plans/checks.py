@@ -380,3 +380,70 @@ def _unreferenced_sql() -> str:
 
 
 UNREFERENCED_KEYS_SQL = _unreferenced_sql()
+
+
+# ------------------------------------------------------ shipment to order links
+
+LINK_STATUSES = ("null", "unknown", "mismatch", "ok")
+
+
+def shipment_link_status(ships: DataFrame, orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each shipment row with ``status``: 'null' (no business order number),
+    'unknown' (the number names no order), 'mismatch' (a fact row of this
+    shipment names an order whose rows carry another number) or 'ok'.
+
+    The fact is reduced to its distinct (shipment, order) key pairs before any
+    join, and then to one (min, max) pair of linked order numbers per shipment.
+    """
+    ord_rule = ECOMMERCE_STAR.dimension("orders_dimen").key
+    ship_rule = ECOMMERCE_STAR.dimension("shipping_dimen").key
+    known = orders.where(F.col("Order_ID").isNotNull()).select(F.col("Order_ID").alias("_oid"), F.lit(True).alias("_known")).distinct()
+    order_numbers = (
+        orders.select(ord_rule.clean(F.col("Ord_id")).alias("k"), F.col("Order_ID").alias("x"))
+        .where(F.col("k").isNotNull() & F.col("x").isNotNull())
+        .distinct()
+    )
+    pairs = (
+        fact.select(
+            ship_rule.clean(F.col("Ship_id")).alias("s"), ord_rule.clean(F.col("Ord_id")).alias("k")
+        )
+        .where(F.col("s").isNotNull() & F.col("k").isNotNull())
+        .distinct()
+    )
+    linked = pairs.join(order_numbers, "k").groupBy("s").agg(F.min("x").alias("_lo"), F.max("x").alias("_hi"))
+    s = ships.withColumn("s", ship_rule.clean(F.col("Ship_id")))
+    judged = s.join(known, s["Order_ID"] == known["_oid"], "left").join(linked, "s", "left")
+    status = (
+        F.when(F.col("Order_ID").isNull(), F.lit("null"))
+        .when(F.col("_known").isNull(), F.lit("unknown"))
+        .when((F.col("_lo") != F.col("Order_ID")) | (F.col("_hi") != F.col("Order_ID")), F.lit("mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return judged.withColumn("status", status)
+
+
+def shipment_order_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments counted by how their business order number links to the orders and facts."""
+    judged = shipment_link_status(
+        read_raw(spark, source_dir, "shipping_dimen"),
+        read_raw(spark, source_dir, "orders_dimen"),
+        read_raw(spark, source_dir, "market_fact"),
+    )
+    one = judged.agg(*[F.count_if(F.col("status") == s).alias(s) for s in LINK_STATUSES])
+    entries = [F.struct(F.lit(s).alias("status"), F.col(f"`{s}`").alias("shipments")) for s in LINK_STATUSES]
+    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+SHIPMENT_LINKS_SQL = f"""
+WITH s AS (SELECT {sqlrules.key_for('Ship_id')} AS s, Order_ID FROM shipping_dimen),
+om AS (SELECT DISTINCT {sqlrules.key_for('Ord_id')} AS k, Order_ID AS x FROM orders_dimen
+       WHERE {sqlrules.key_for('Ord_id')} IS NOT NULL AND Order_ID IS NOT NULL),
+p AS (SELECT DISTINCT {sqlrules.key_for('Ship_id')} AS s, {sqlrules.key_for('Ord_id')} AS k FROM market_fact),
+l AS (SELECT DISTINCT p.s, om.x FROM p JOIN om ON p.k = om.k WHERE p.s IS NOT NULL),
+j AS (SELECT CASE WHEN s.Order_ID IS NULL THEN 'null'
+              WHEN s.Order_ID NOT IN (SELECT Order_ID FROM orders_dimen WHERE Order_ID IS NOT NULL) THEN 'unknown'
+              WHEN EXISTS (SELECT 1 FROM l WHERE l.s = s.s AND l.x <> s.Order_ID) THEN 'mismatch'
+              ELSE 'ok' END AS status FROM s),
+names AS (SELECT * FROM (VALUES ('null'), ('unknown'), ('mismatch'), ('ok')) t(status))
+SELECT names.status, count(j.status) AS shipments FROM names LEFT JOIN j ON names.status = j.status GROUP BY names.status
+"""
