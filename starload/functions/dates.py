@@ -12,28 +12,38 @@ conversion, so they can never disagree:
 4. a two-digit year 00-49 means 20yy and 50-99 means 19yy;
 5. only real calendar dates are accepted; anything else is null.
 
-Everything is a native Column expression (regex extraction and integer
-arithmetic), with no exceptions even under ANSI mode.
+Everything is a native Column expression: a few regex rewrites to ISO text
+and one strict ``try_to_date``, so nothing raises even under ANSI mode.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_ORDERS = ("dmy", "mdy", "ymd")
 
-# Shapes after normalisation. Group order is (first, second, year) for the
-# two short shapes and (year, month, day) for the two year-first shapes.
-_SHORT4 = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
-_SHORT2 = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})\z"
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
-
-# Two-digit years below this value belong to the 2000s, the rest to the 1900s.
-TWO_DIGIT_YEAR_PIVOT = 50
+# Rewrites from each accepted shape to ISO ``yyyy-m-d``, applied in order.
+# No rewrite's output matches a later pattern (ISO starts with four digits),
+# so each text is rewritten at most once. Two-digit years 00-49 become 20yy
+# and 50-99 become 19yy.
+_D = "([0-9]{1,2})"
+_REWRITES = {
+    "dmy": [
+        (rf"^{_D}-{_D}-([0-9]{{4}})\z", "$3-$2-$1"),
+        (rf"^{_D}-{_D}-([0-4][0-9])\z", "20$3-$2-$1"),
+        (rf"^{_D}-{_D}-([5-9][0-9])\z", "19$3-$2-$1"),
+    ],
+    "mdy": [
+        (rf"^{_D}-{_D}-([0-9]{{4}})\z", "$3-$1-$2"),
+        (rf"^{_D}-{_D}-([0-4][0-9])\z", "20$3-$1-$2"),
+        (rf"^{_D}-{_D}-([5-9][0-9])\z", "19$3-$1-$2"),
+    ],
+    "ymd": [],
+}
+_COMPACT = (r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_SHORT2 = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,88 +63,31 @@ def normalize_date_text(c: Column | str) -> Column:
     return F.translate(head, "/.", "--")
 
 
-@dataclass(frozen=True)
-class DateParts:
-    """Year, month and day columns of a matched shape, plus a two-digit-year flag."""
-
-    year: Column
-    month: Column
-    day: Column
-    two_digit_year: Column
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def date_parts(c: Column | str, order: str = "dmy") -> DateParts:
-    """Extract year, month and day by shape; all null when no shape matches."""
-    date_order(order)
+def iso_date_text(c: Column | str, order: str = "dmy") -> Column:
+    """The normalised text rewritten to ``yyyy-m-d`` when it has an accepted shape."""
     t = normalize_date_text(c)
-    is_iso = t.rlike(_ISO)
-    is_compact = t.rlike(_COMPACT)
-    is_short4 = t.rlike(_SHORT4) if order != "ymd" else F.lit(False)
-    is_short2 = t.rlike(_SHORT2) if order != "ymd" else F.lit(False)
-
-    # In the short shapes the first number is the day (dmy) or the month (mdy).
-    day_idx, month_idx = (1, 2) if order == "dmy" else (2, 1)
-    yy = _part(t, _SHORT2, 3)
-    year2 = F.when(yy < TWO_DIGIT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
-
-    year = (
-        F.when(is_iso, _part(t, _ISO, 1))
-        .when(is_compact, _part(t, _COMPACT, 1))
-        .when(is_short4, _part(t, _SHORT4, 3))
-        .when(is_short2, year2)
-    )
-    month = (
-        F.when(is_iso, _part(t, _ISO, 2))
-        .when(is_compact, _part(t, _COMPACT, 2))
-        .when(is_short4, _part(t, _SHORT4, month_idx))
-        .when(is_short2, _part(t, _SHORT2, month_idx))
-    )
-    day = (
-        F.when(is_iso, _part(t, _ISO, 3))
-        .when(is_compact, _part(t, _COMPACT, 3))
-        .when(is_short4, _part(t, _SHORT4, day_idx))
-        .when(is_short2, _part(t, _SHORT2, day_idx))
-    )
-    two = ~is_iso & ~is_compact & ~is_short4 & is_short2
-    return DateParts(year, month, day, two)
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Number of days of a (year, month), by the Gregorian leap rule."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
-def _valid(p: DateParts) -> Column:
-    return (
-        p.year.between(1, 9999)
-        & p.month.between(1, 12)
-        & (p.day >= 1)
-        & (p.day <= days_in_month(p.year, p.month))
-    )
+    for pattern, repl in _REWRITES[date_order(order)] + [_COMPACT]:
+        t = F.regexp_replace(t, pattern, repl)
+    return t
 
 
 def parse_date(c: Column | str, order: str = "dmy") -> Column:
-    """Text to DATE by the date rule; null when null or not a real date."""
-    p = date_parts(c, order)
-    # make_date only sees valid parts, so it never raises under ANSI mode.
-    return F.when(_valid(p), F.make_date(p.year, p.month, p.day))
+    """Text to DATE by the date rule; null when null or not a real date.
+
+    The strict parser rejects impossible days such as 31-02 or 29-02 of a
+    common year; year 0000 is not a calendar year and is rejected too.
+    """
+    iso = iso_date_text(c, order)
+    ok = iso.rlike(_ISO) & ~iso.startswith("0000")
+    return F.when(ok, F.try_to_date(iso, "yyyy-M-d"))
 
 
 def is_date(c: Column | str, order: str = "dmy") -> Column:
     """1 when the text parses to a date by the rule, else 0 (null included)."""
-    return F.coalesce(_valid(date_parts(c, order)), F.lit(False)).cast("int")
+    return F.coalesce(parse_date(c, order).isNotNull(), F.lit(False)).cast("int")
 
 
 def two_digit_year(c: Column | str, order: str = "dmy") -> Column:
     """True when the text parses to a date and its year was written with two digits."""
-    p = date_parts(c, order)
-    return F.coalesce(_valid(p) & p.two_digit_year, F.lit(False))
+    short = normalize_date_text(c).rlike(_SHORT2) if order != "ymd" else F.lit(False)
+    return F.coalesce(short & parse_date(c, order).isNotNull(), F.lit(False))

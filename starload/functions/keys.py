@@ -20,15 +20,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_MAX_TEXT = "2147483647"
+INT_MAX = 2147483647
 
 # Key states produced by ``key_state``.
 KEY_OK = "ok"
 KEY_NULL = "null"
 KEY_BAD = "bad"
 
-_DIGITS = r"^[0-9]+\z"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -63,19 +61,26 @@ def drop_prefix(c: Column | str, n: int) -> Column:
 
 
 def digits_to_int(c: Column | str) -> Column:
-    """ASCII digits (leading zeros allowed) to INT; null when not digits or above 2**31-1."""
+    """ASCII digits (leading zeros allowed) to INT; null when not digits or above 2**31-1.
+
+    No regex: ``translate`` deletes the digits (only digits means nothing is
+    left), ``ltrim`` drops leading zeros, and at most ten significant digits
+    always fit a BIGINT for the range check.
+    """
     c = _col(c)
-    core = F.regexp_replace(c, r"^0+", "")
-    fits = (F.length(core) < 10) | ((F.length(core) == 10) & (core <= F.lit(INT_MAX_TEXT)))
-    return F.when(
-        c.rlike(_DIGITS) & fits,
-        F.when(core == "", F.lit(0)).otherwise(core.cast("int")),
-    ).cast("int")
+    only_digits = (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
+    core = F.ltrim(c, F.lit("0"))
+    value = F.concat(F.lit("0"), core).try_cast("bigint")
+    return F.when(only_digits & (F.length(core) <= 10) & (value <= F.lit(INT_MAX)), value.cast("int"))
 
 
 def token_key_text(c: Column | str, token: str) -> Column:
-    """Text left for the digit test under the token rule."""
-    return F.trim(strip_token(c, token))
+    """Text left for the digit test under the token rule.
+
+    Lower-casing both sides makes a plain replace ignore case; it may change
+    other letters, but any letter left over makes the key bad either way.
+    """
+    return F.trim(F.replace(F.lower(_col(c)), F.lit(token.lower()), F.lit("")))
 
 
 def positional_key_text(c: Column | str, n: int = 4) -> Column:

@@ -34,17 +34,23 @@ def _key_state_col(column: str) -> str:
 
 def dimension_rows(raw: DataFrame, dim: DimensionSpec) -> DataFrame:
     """Row-level cleaning of a dimension: INT key, parsed dates, key state and
-    a bad-date flag; columns stay in stored order, extra raw columns kept."""
+    a bad-date flag; columns stay in stored order, extra raw columns kept.
+
+    The cleaned values are computed in their own projection and the flags
+    read them from there, so each regex runs once per row.
+    """
     key = dim.key_column
-    cleaned_key = dim.key.clean(F.col(key))
-    updates: dict[str, Column] = {key: cleaned_key, KEY_STATE: key_state(F.col(key), cleaned_key)}
+    tmp_key = f"_clean_{key}"
+    cleaned = {tmp_key: dim.key.clean(F.col(key))}
+    for rule in dim.dates:
+        cleaned[f"_clean_{rule.column}"] = parse_date(F.col(rule.column), rule.order)
+    step = raw.withColumns(cleaned)
     bad_date = F.lit(False)
     for rule in dim.dates:
-        parsed = parse_date(F.col(rule.column), rule.order)
-        bad_date = bad_date | (F.col(rule.column).isNotNull() & parsed.isNull())
-        updates[rule.column] = parsed
-    # Flags first: withColumns evaluates every expression over the input row.
-    return raw.withColumns({DATE_BAD: bad_date, KEY_STATE: updates.pop(KEY_STATE)}).withColumns(updates)
+        bad_date = bad_date | (F.col(rule.column).isNotNull() & F.col(f"_clean_{rule.column}").isNull())
+    step = step.withColumns({KEY_STATE: key_state(F.col(key), F.col(tmp_key)), DATE_BAD: bad_date})
+    replaced = {key: F.col(tmp_key)} | {r.column: F.col(f"_clean_{r.column}") for r in dim.dates}
+    return step.withColumns(replaced).drop(*cleaned)
 
 
 def key_row_counts(rows: DataFrame, key: str, name: str = "_key_rows") -> DataFrame:
@@ -81,13 +87,13 @@ def dimension_keys(raw: DataFrame, dim: DimensionSpec) -> DataFrame:
 
 def fact_rows(raw_fact: DataFrame, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
     """Fact rows with the four keys cleaned to INT and one key state per key."""
-    states = {}
-    keys = {}
-    for rule in spec.fact_keys:
-        cleaned = rule.clean(F.col(rule.column))
-        states[_key_state_col(rule.column)] = key_state(F.col(rule.column), cleaned)
-        keys[rule.column] = cleaned
-    return raw_fact.withColumns(states).withColumns(keys)
+    cleaned = {f"_clean_{r.column}": r.clean(F.col(r.column)) for r in spec.fact_keys}
+    step = raw_fact.withColumns(cleaned)
+    states = {
+        _key_state_col(r.column): key_state(F.col(r.column), F.col(f"_clean_{r.column}")) for r in spec.fact_keys
+    }
+    step = step.withColumns(states)
+    return step.withColumns({r.column: F.col(f"_clean_{r.column}") for r in spec.fact_keys}).drop(*cleaned)
 
 
 def orphan_keys(fact: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
@@ -96,14 +102,41 @@ def orphan_keys(fact: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
     return fact_keys.join(parent_keys, "key_value", "left_anti")
 
 
+def stacked_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """``column_name, key_value`` of every fact key absent from its parent.
+
+    The four key columns are stacked so one scan and one aggregation of the
+    fact serve all four foreign keys; the partial aggregate shrinks the fact
+    to its distinct keys before the shuffle.
+    """
+    entries = [F.struct(F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("key_value")) for fk in spec.foreign_keys]
+    fact_keys = (
+        fact.select(F.explode(F.array(*entries)).alias("e"))
+        .select("e.*")
+        .where(F.col("key_value").isNotNull())
+        .distinct()
+    )
+    parents = None
+    for fk in spec.foreign_keys:
+        part = parent_keys[fk.dimension].select(F.lit(fk.column).alias("column_name"), "key_value")
+        parents = part if parents is None else parents.unionByName(part)
+    return fact_keys.join(parents.distinct(), ["column_name", "key_value"], "left_anti")
+
+
 def flag_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
-    """Add ``_orphan_<col>`` per foreign key: the cleaned key is absent from the parent."""
+    """Add ``_orphan_<col>`` per foreign key: the cleaned key is absent from the parent.
+
+    All four orphan sets come from one stacked aggregation (the four filters
+    below reuse its exchange), and each set is joined back on its column;
+    orphan sets are small, so adaptive execution broadcasts them once measured.
+    """
+    orphans = stacked_orphans(fact, spec, parent_keys)
     out = fact
     for fk in spec.foreign_keys:
-        orphans = orphan_keys(fact, fk.column, parent_keys[fk.dimension]).select(
+        one = orphans.where(F.col("column_name") == fk.column).select(
             F.col("key_value").alias(fk.column), F.lit(True).alias(f"_orphan_{fk.column}")
         )
-        out = out.join(orphans, fk.column, "left")
+        out = out.join(one, fk.column, "left")
     return out
 
 
