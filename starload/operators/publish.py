@@ -4,12 +4,14 @@ Parquet folders have no transactions, so a table here is a series of
 immutable version folders plus small manifest files::
 
     <root>/<table>/v-<version>/part-*.parquet      one complete version
-    <root>/<table>/_manifest/<seq>-<version>/      points at one version
+    <root>/<table>/_manifest/<seq>-<id>/           points at the current version
 
 A version folder is written in full (Spark's job commit makes its files
 visible at once) before any manifest names it; a manifest is itself a tiny
-Spark write, visible only once committed. Readers follow the newest committed
-manifest, so they see either the old or the new version, never a partial one.
+Spark write, visible only once committed. A manifest may name several version
+folders (comma-separated): an append adds a folder without rewriting the
+table. Readers follow the newest committed manifest, so they see either the
+old or the new version, never a partial one.
 Swapping several tables is a sequence of such single-table switches, made in
 the order the caller gives (dimensions first, fact last).
 
@@ -70,7 +72,7 @@ class TableStore:
                 self.spark.createDataFrame(row, MANIFEST_SCHEMA)
                 .coalesce(1)
                 .write.mode("errorifexists")
-                .json(f"{self.root}/{s.table}/_manifest/{seq}-{s.version}")
+                .json(f"{self.root}/{s.table}/_manifest/{seq}-{uuid.uuid4().hex[:8]}")
             )
 
     def manifests(self, table: str) -> DataFrame:
@@ -87,15 +89,29 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
-    def current_path(self, table: str) -> str:
+    def version_paths(self, table: str, versions: str) -> list[str]:
+        """Folders of a manifest's comma-separated version list."""
+        return [self.version_path(final_name(table), v) for v in versions.split(",")]
+
+    def current_paths(self, table: str) -> list[str]:
         cur = self.current(table)
         if cur is None:
             raise LookupError(f"table {final_name(table)} is not published under {self.root}")
-        return self.version_path(final_name(table), cur["version"])
+        return self.version_paths(table, cur["version"])
 
     def read(self, table: str) -> DataFrame:
-        """The current version of a published table."""
-        return self.spark.read.parquet(self.current_path(table))
+        """The current version of a published table (all of its parts)."""
+        return self.spark.read.parquet(*self.current_paths(table))
+
+    def append(self, df: DataFrame, table: str, load_id: str = "") -> Staged:
+        """Add ``df`` as a new part of ``table``: the new part is written, then
+        one manifest names the old parts plus the new one."""
+        table = final_name(table)
+        cur = self.current(table)
+        part = self.stage(df, table)
+        versions = f"{cur['version']},{part.version}" if cur else part.version
+        self.commit([Staged(table, versions)], load_id)
+        return Staged(table, versions)
 
     def publish(self, tables: list[tuple[str, DataFrame]], load_id: str = "") -> list[Staged]:
         """Stage every table first, then switch them in the given order."""

@@ -95,7 +95,7 @@ def run_load_star_quarantine(
     # staged (or already published) dimension files: one narrow column each.
     versions = {s.table: s.version for s in staged} | done
     kept = {
-        d.name: spark.read.parquet(store.version_path(d.name, versions[d.name])).select(
+        d.name: spark.read.parquet(*store.version_paths(d.name, versions[d.name])).select(
             F.col(d.key_column).alias("key_value")
         )
         for d in spec.dimensions
@@ -212,7 +212,7 @@ def run_load_star(
 
     # Key rules over the staged, typed key columns only.
     version = {s.table: s.version for s in staged}
-    staged_df = {t: spark.read.parquet(store.version_path(t, v)) for t, v in version.items()}
+    staged_df = {t: spark.read.parquet(*store.version_paths(t, v)) for t, v in version.items()}
     checks = []
     for d in spec.dimensions:
         per_key = staged_df[d.name].groupBy(F.col(d.key_column).alias("k")).agg(F.count(F.lit(1)).alias("n"))

@@ -8,10 +8,15 @@ falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,9 +43,27 @@ def build_session(
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``starload`` importable in the executors' Python workers.
+
+    Pandas and Arrow functions run in worker processes that import this
+    package; when it is not installed there, it is zipped once on the driver
+    and shipped with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="starload-pkg-")
+    archive = shutil.make_archive(f"{folder}/starload", "zip", package.parent, package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
     root = spark.sparkContext.getCheckpointDir()
