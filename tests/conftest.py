@@ -1,43 +1,24 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from starload.session import build_session  # noqa: E402
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from starload.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="starload-tests-")
-    s = build_session(
-        "local[8]",
-        8,
-        conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"},
-    )
+    s = build_session("local[8]", 8, conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return f"{data_root()}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return f"{data_root()}/sf0.001"
-
-
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="starload-case-")
