@@ -49,3 +49,29 @@ def test_workbooks_shared_inline_and_missing_cells(spark, scratch_dir):
     assert got == sorted(map(tuple, a + b), key=repr)
     ingest_workbooks(spark, scratch_dir, "prod_dimen", header)
     assert spark.table("prod_dimen").count() == 4
+
+
+def test_csv_files_flag_short_long_and_unbalanced_rows(spark, scratch_dir):
+    from starload.sources.csv_files import read_csv_files, split_records
+
+    cols = ["Cust_id", "Customer_Name", "Province", "Region", "Customer_Segment"]
+    # Made-up customer file for the test, with one line of each fault.
+    text = (
+        "Cust_id,Customer_Name,Province,Region,Customer_Segment\n"
+        'Cust_1,"Doe, Jane",North,EAST,CONSUMER\n'
+        'Cust_2,"Say ""hi""",North,EAST,CONSUMER\r\n'
+        "Cust_3,,North,,CONSUMER\n"
+        "Cust_5,Short,Row\n"
+        "Cust_6,Long,Row,EAST,CONSUMER,,extra\n"
+        'Cust_7,"Never closes,North,EAST,CONSUMER\n'
+    )
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    records, corrupt = split_records(read_csv_files(spark, scratch_dir, cols), cols)
+    got = sorted(tuple(r)[:5] for r in records.collect())
+    assert got == [
+        ("Cust_1", "Doe, Jane", "North", "EAST", "CONSUMER"),
+        ("Cust_2", 'Say "hi"', "North", "EAST", "CONSUMER"),
+        ("Cust_3", None, "North", None, "CONSUMER"),
+    ]
+    assert sorted(r.line[:6] for r in corrupt.collect()) == ["Cust_5", "Cust_6", "Cust_7"]
