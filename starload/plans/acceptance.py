@@ -331,3 +331,72 @@ def _reconciliation_sql(spec: StarSpec = ECOMMERCE_STAR) -> str:
 
 
 LOAD_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def rejection_reasons(star: AcceptedStar, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """Rejected rows per table and reason: which rule keeps most rows out of the star."""
+    frames = [
+        star.dimension_status[d.name].where(F.col(REASON).isNotNull()).select(F.lit(d.name).alias("table_name"), REASON)
+        for d in spec.dimensions
+    ]
+    frames.append(star.fact_status.where(F.col(REASON).isNotNull()).select(F.lit(spec.fact).alias("table_name"), REASON))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("table_name", REASON).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantine_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows a quarantining load rejects, counted per table and reason."""
+    return rejection_reasons(accepted_star(spark, source_dir))
+
+
+def _dimension_reasons_sql(dim: DimensionSpec) -> str:
+    key = dim.key_column
+    cleaned, raws, bad_date = [], [], []
+    for c in dim.columns:
+        if c == key:
+            cleaned.append(f"{sqlrules.key_for(c)} AS {c}")
+        elif any(r.column == c for r in dim.dates):
+            cleaned.append(f"{sqlrules.parse_date(c)} AS {c}")
+            raws.append(f"{c} AS raw_{c}")
+            bad_date.append(f"(raw_{c} IS NOT NULL AND {c} IS NULL)")
+        else:
+            cleaned.append(c)
+    cols = ", ".join(dim.columns)
+    extra = "".join(f", {r}" for r in raws)
+    return f"""
+SELECT '{dim.name}' AS table_name, reason, count(*) AS rows FROM (
+  SELECT CASE WHEN r.raw_key IS NULL THEN 'null_key'
+              WHEN r.{key} IS NULL THEN 'bad_key'
+              WHEN {' OR '.join(bad_date) or 'FALSE'} THEN 'bad_date'
+              WHEN g.n_distinct > 1 THEN 'duplicate_key'
+              WHEN r.rn > 1 THEN 'duplicate_copy' END AS reason
+  FROM (SELECT *, row_number() OVER (PARTITION BY {cols}) AS rn
+        FROM (SELECT {key} AS raw_key{extra}, {', '.join(cleaned)} FROM {dim.name})) r
+  LEFT JOIN (SELECT {key}, count(DISTINCT row({cols})) AS n_distinct FROM ({_valid_rows_sql(dim)}) GROUP BY {key}) g
+    ON r.{key} = g.{key})
+WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+
+def _fact_reasons_sql(spec: StarSpec = ECOMMERCE_STAR) -> str:
+    cases = []
+    for r in spec.fact_keys:
+        c = r.column
+        dim = spec.dimension(next(fk.dimension for fk in spec.foreign_keys if fk.column == c))
+        cases.append(f"WHEN {c} IS NULL THEN 'null_key:{c}'")
+        cases.append(f"WHEN {sqlrules.key_for(c)} IS NULL THEN 'bad_key:{c}'")
+        cases.append(
+            f"WHEN {sqlrules.key_for(c)} NOT IN (SELECT {dim.key_column} FROM ({accepted_dimension_sql(dim)})) THEN 'orphan:{c}'"
+        )
+    return (
+        f"SELECT '{spec.fact}' AS table_name, reason, count(*) AS rows FROM (SELECT CASE "
+        + " ".join(cases)
+        + f" END AS reason FROM {spec.fact}) WHERE reason IS NOT NULL GROUP BY reason"
+    )
+
+
+REJECTION_REASONS_SQL = "\nUNION ALL\n".join(
+    [_dimension_reasons_sql(d) for d in ECOMMERCE_STAR.dimensions] + [_fact_reasons_sql()]
+)
