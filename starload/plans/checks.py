@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.constraints import foreign_key_violations, primary_key_violations
+from starload.operators.constraints import distinct_keys, foreign_key_violations, primary_key_violations
 from starload.plans import sqlrules
 from starload.plans.cleaning import dimension_rows, fact_rows
-from starload.plans.keyframes import all_key_columns, dimension_key_set, fact_key_counts, stack_keys
+from starload.plans.keyframes import all_key_columns, stack_keys
 from starload.sources.tables import read_raw, read_raw_star
 from starload.spec import ECOMMERCE_STAR, DimensionSpec, StarSpec
 
@@ -201,13 +201,13 @@ def constraint_violations(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_
                 "violations",
             )
         )
-    orphans = fact_key_counts(raw[spec.fact], spec).join(
-        dimension_key_set(raw, spec), ["dimension", "key_value"], "left_anti"
-    )
+    fact = fact_rows(raw[spec.fact], spec)
     for fk in spec.foreign_keys:
+        d = spec.dimension(fk.dimension)
+        parent = dimension_rows(raw[d.name], d)
         frames.append(
-            orphans.where(F.col("column_name") == fk.column)
-            .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
+            foreign_key_violations(fact, fk.column, parent, d.key_column)
+            .agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("bigint").alias("violations"))
             .select(
                 F.lit(fk.name).alias("name"),
                 F.lit(FK_TYPE).alias("type_desc"),
@@ -240,15 +240,20 @@ def list_fact_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unreferenced_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per dimension: distinct keys and how many of them no fact row uses."""
+    """Per dimension: distinct keys and how many of them no fact row uses.
+
+    Each dimension's distinct keys meet the distinct values of its one fact
+    key column, each read alone and reduced before the shuffle.
+    """
     raw = read_raw_star(spark, source_dir)
-    dim_keys = dimension_key_set(raw)
-    used = fact_key_counts(raw[ECOMMERCE_STAR.fact]).select("dimension", "key_value")
-    flagged = dim_keys.join(used.withColumn("_used", F.lit(True)), ["dimension", "key_value"], "left")
+    fact = fact_rows(raw[ECOMMERCE_STAR.fact])
     frames = []
-    for d in ECOMMERCE_STAR.dimensions:
+    for fk in ECOMMERCE_STAR.foreign_keys:
+        d = ECOMMERCE_STAR.dimension(fk.dimension)
+        dim_keys = distinct_keys(dimension_rows(raw[d.name], d), d.key_column)
+        used = distinct_keys(fact, fk.column).withColumn("_used", F.lit(True))
         frames.append(
-            flagged.where(F.col("dimension") == d.name).agg(
+            dim_keys.join(used, "key_value", "left").agg(
                 F.lit(d.name).alias("table_name"),
                 F.count(F.lit(1)).alias("keys"),
                 F.count_if(F.col("_used").isNull()).alias("unreferenced"),

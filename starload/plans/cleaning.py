@@ -7,9 +7,9 @@ they are (adaptive execution splits a skewed partition or broadcasts the
 counts when they are small).
 
 Fact cleaning converts the four keys in the same single projection. Orphans are
-found on aggregated keys: the fact's distinct keys are anti-joined with the
-dimension's distinct keys, and only that (usually tiny) orphan set is joined
-back to the fact rows.
+found on aggregated keys: each key column's distinct values (read alone from
+the columnar files) are anti-joined with the dimension's distinct keys, and
+only that (usually tiny) orphan set is joined back to the fact rows.
 """
 
 from __future__ import annotations
@@ -102,41 +102,21 @@ def orphan_keys(fact: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
     return fact_keys.join(parent_keys, "key_value", "left_anti")
 
 
-def stacked_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
-    """``column_name, key_value`` of every fact key absent from its parent.
-
-    The four key columns are stacked so one scan and one aggregation of the
-    fact serve all four foreign keys; the partial aggregate shrinks the fact
-    to its distinct keys before the shuffle.
-    """
-    entries = [F.struct(F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("key_value")) for fk in spec.foreign_keys]
-    fact_keys = (
-        fact.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.*")
-        .where(F.col("key_value").isNotNull())
-        .distinct()
-    )
-    parents = None
-    for fk in spec.foreign_keys:
-        part = parent_keys[fk.dimension].select(F.lit(fk.column).alias("column_name"), "key_value")
-        parents = part if parents is None else parents.unionByName(part)
-    return fact_keys.join(parents.distinct(), ["column_name", "key_value"], "left_anti")
-
-
 def flag_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
     """Add ``_orphan_<col>`` per foreign key: the cleaned key is absent from the parent.
 
-    All four orphan sets come from one stacked aggregation (the four filters
-    below reuse its exchange), and each set is joined back on its column;
-    orphan sets are small, so adaptive execution broadcasts them once measured.
+    Each orphan set comes from one narrow aggregation (the scan reads only
+    that key column, and the partial aggregate reduces it to distinct keys
+    before the shuffle), anti-joined with the parent's keys. Orphan sets are
+    small, so adaptive execution broadcasts them once measured and the fact
+    rows are joined without being shuffled.
     """
-    orphans = stacked_orphans(fact, spec, parent_keys)
     out = fact
     for fk in spec.foreign_keys:
-        one = orphans.where(F.col("column_name") == fk.column).select(
+        orphans = orphan_keys(fact, fk.column, parent_keys[fk.dimension]).select(
             F.col("key_value").alias(fk.column), F.lit(True).alias(f"_orphan_{fk.column}")
         )
-        out = out.join(one, fk.column, "left")
+        out = out.join(orphans, fk.column, "left")
     return out
 
 

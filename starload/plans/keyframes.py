@@ -1,10 +1,10 @@
-"""Long ("stacked") key frames: one row per (table, column, key) instead of one
-column per key.
+"""Long ("stacked") key frames: one row per (table, column, key text) instead
+of one column per key.
 
-Checking four foreign keys one at a time scans the fact table four times and
-shuffles it four times. Stacking its four key columns into one long frame lets
-a single scan feed a single aggregation over (column, key); the map-side
-partial aggregate shrinks the fact to its distinct keys before any shuffle.
+Reports over all eight key columns (unconvertible texts, spelling shapes,
+keys reached from several texts) group by (table, column, text). Stacking the
+columns lets one scan per table feed one aggregation, whose map-side partial
+aggregate shrinks the rows to distinct texts before the shuffle.
 """
 
 from __future__ import annotations
@@ -37,36 +37,3 @@ def all_key_columns(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def fact_key_counts(raw_fact: DataFrame, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """``column_name, dimension, key_value, rows`` over the fact's non-null cleaned keys."""
-    dim_of = F.create_map(*[x for fk in spec.foreign_keys for x in (F.lit(fk.column), F.lit(fk.dimension))])
-    return (
-        stack_keys(raw_fact, spec.fact, list(spec.fact_keys))
-        .where(F.col("key").isNotNull())
-        .groupBy("column_name", F.col("key").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("dimension", dim_of[F.col("column_name")])
-    )
-
-
-def dimension_key_set(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """``dimension, key_value``: distinct non-null cleaned keys of every dimension."""
-    parts = [
-        stack_keys(raw[d.name], d.name, [d.key])
-        .where(F.col("key").isNotNull())
-        .select(F.col("table_name").alias("dimension"), F.col("key").alias("key_value"))
-        for d in spec.dimensions
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def orphan_key_counts(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """Fact keys absent from their dimension: ``column_name, dimension, key_value, rows``."""
-    return fact_key_counts(raw[spec.fact], spec).join(
-        dimension_key_set(raw, spec), ["dimension", "key_value"], "left_anti"
-    )
