@@ -28,6 +28,7 @@ from starload.plans.cleaning import (
     fact_rows,
     fact_violation,
     flag_orphans,
+    flag_orphans_from,
 )
 from starload.plans import sqlrules
 from starload.sources.tables import ROW_ID, read_raw
@@ -83,10 +84,19 @@ def dimension_status(raw: DataFrame, dim: DimensionSpec) -> tuple[DataFrame, Dat
     return accepted, status
 
 
-def fact_status(raw_fact: DataFrame, kept_keys: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """Every fact row with cleaned keys and ``reason`` (null when accepted)."""
+def fact_status(
+    raw_fact: DataFrame,
+    kept_keys: dict[str, DataFrame] | None,
+    spec: StarSpec = ECOMMERCE_STAR,
+    orphans: DataFrame | None = None,
+) -> DataFrame:
+    """Every fact row with cleaned keys and ``reason`` (null when accepted).
+
+    Orphans are judged against ``kept_keys``, or taken from ``orphans`` (a
+    written ``column_name, key_value`` table) when the caller computed them once.
+    """
     rows = fact_rows(raw_fact, spec)
-    flagged = flag_orphans(rows, spec, kept_keys)
+    flagged = flag_orphans_from(rows, spec, orphans) if orphans is not None else flag_orphans(rows, spec, kept_keys)
     return flagged.select(*spec.fact_columns, fact_violation(spec).alias(REASON))
 
 

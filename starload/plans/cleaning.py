@@ -120,6 +120,29 @@ def flag_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFra
     return out
 
 
+def orphan_table(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """All orphan keys in one small table: ``column_name, key_value``."""
+    parts = [
+        orphan_keys(fact, fk.column, parent_keys[fk.dimension]).select(F.lit(fk.column).alias("column_name"), "key_value")
+        for fk in spec.foreign_keys
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def flag_orphans_from(fact: DataFrame, spec: StarSpec, orphans: DataFrame) -> DataFrame:
+    """``_orphan_<col>`` flags from an already computed (written) orphan table."""
+    out = fact
+    for fk in spec.foreign_keys:
+        one = orphans.where(F.col("column_name") == fk.column).select(
+            F.col("key_value").alias(fk.column), F.lit(True).alias(f"_orphan_{fk.column}")
+        )
+        out = out.join(one, fk.column, "left")
+    return out
+
+
 def fact_violation(spec: StarSpec = ECOMMERCE_STAR) -> Column:
     """First failing check, column by column in ``spec.fact_keys`` order:
     null key, then bad key, then orphan."""

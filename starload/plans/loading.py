@@ -30,7 +30,7 @@ from starload.functions.keys import KEY_BAD, KEY_NULL
 from starload.operators.publish import Staged, TableStore, final_name
 from starload.operators.transforms import cluster_by_key
 from starload.plans.acceptance import REASON, _raw_json, dimension_status, fact_status
-from starload.plans.cleaning import DATE_BAD, KEY_STATE, _key_state_col, dimension_rows, fact_rows
+from starload.plans.cleaning import DATE_BAD, KEY_STATE, _key_state_col, dimension_rows, fact_rows, orphan_table
 from starload.plans.keyframes import stack_keys
 from starload.session import new_work_dir
 from starload.sources.tables import ROW_ID, read_raw
@@ -93,6 +93,9 @@ def run_load_star_quarantine(
 
     # Orphans are judged against the kept dimension keys, read back from the
     # staged (or already published) dimension files: one narrow column each.
+    # The orphan keys are found once and written as a small side table; the
+    # fact pipeline below runs more than once (quarantine, range sampling,
+    # fact write) and each run only joins that table back.
     versions = {s.table: s.version for s in staged} | done
     kept = {
         d.name: spark.read.parquet(*store.version_paths(d.name, versions[d.name])).select(
@@ -100,7 +103,10 @@ def run_load_star_quarantine(
         )
         for d in spec.dimensions
     }
-    fst = fact_status(raw[spec.fact], kept, spec)
+    on_stage("stage:orphans")
+    side = store.stage(orphan_table(fact_rows(raw[spec.fact], spec), spec, kept), "_orphans")
+    orphans = spark.read.parquet(store.version_path(side.table, side.version))
+    fst = fact_status(raw[spec.fact], None, spec, orphans=orphans)
 
     if QUARANTINE not in done:
         parts = []
