@@ -95,8 +95,19 @@ def id_shape_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Groups of rows identical in every column (nulls equal), with their size."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Groups of rows identical in every column (nulls equal), with their size.
+
+    Repeats are rare, so whole rows are not shuffled to find them: a 64-bit
+    hash of each row is counted first (8 bytes per row, combined map-side),
+    only rows whose hash occurs twice or more are kept (a semi join with the
+    candidate hashes, broadcast when small), and those few rows are grouped
+    exactly. A hash collision only adds a candidate; the exact grouping
+    decides.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h")
+    candidates = df.select(h).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    suspects = df.withColumn("_h", h).join(candidates, "_h", "left_semi").drop("_h")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def duplicate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,3 +66,16 @@ def test_cluster_by_key_sorted_disjoint_files(spark, scratch_dir):
         assert a.hi <= b.lo
     for f in back.select("k", F.col("_metadata.file_path").alias("f")).groupBy("f").agg(F.collect_list("k").alias("ks")).collect():
         assert f.ks == sorted(f.ks)
+
+
+def test_repeated_rows_brute_force(spark):
+    from collections import Counter
+
+    from starload.plans.profiles import repeated_rows
+
+    # (None, 'a') and ('a', None) hash alike when nulls are skipped; only exact copies may group.
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"), (None, None), (None, None), ("x", "y")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    got = {(r.p, r.q): r.copies for r in repeated_rows(df).collect()}
+    expected = {k: v for k, v in Counter(rows).items() if v >= 2}
+    assert got == expected
