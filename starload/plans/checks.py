@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import distinct_keys, foreign_key_violations, primary_key_violations
+from starload.operators.transforms import filter_rows, project_alias
 from starload.plans import sqlrules
 from starload.plans.cleaning import dimension_rows, fact_rows
 from starload.plans.keyframes import all_key_columns, stack_keys
@@ -232,11 +233,9 @@ def constraint_kind() -> F.Column:
 def list_fact_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraints whose parent is the fact table, of kind C, F, PK, UQ or D."""
     audit = constraint_audit(spark, source_dir)
-    return (
-        audit.select("name", "type_desc", "schema_name", "table_name", constraint_kind().alias("kind"))
-        .where((F.col("table_name") == ECOMMERCE_STAR.fact) & F.col("kind").isin("C", "F", "PK", "UQ", "D"))
-        .select("name", "type_desc", "schema_name")
-    )
+    rows = project_alias(audit, "name", "type_desc", "schema_name", "table_name", kind=constraint_kind())
+    picked = filter_rows(rows, equals={"table_name": ECOMMERCE_STAR.fact}, members={"kind": ["C", "F", "PK", "UQ", "D"]})
+    return picked.select("name", "type_desc", "schema_name")
 
 
 def unreferenced_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
