@@ -27,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "seq STRING, version STRING, load_id STRING, table_name STRING"
 
@@ -79,12 +78,16 @@ class TableStore:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_glob(final_name(table)))
 
     def current(self, table: str) -> dict | None:
-        """The newest committed manifest of ``table`` (seq, version, load_id), or None."""
+        """The newest committed manifest of ``table`` (seq, version, load_id), or None.
+
+        Manifests are one tiny row per switch, so they are read in one job and
+        the newest is picked on the driver.
+        """
         try:
-            latest = self.manifests(table).orderBy(F.col("seq").desc()).limit(1).collect()
+            rows = self.manifests(table).collect()
         except AnalysisException:
             return None
-        return latest[0].asDict() if latest else None
+        return max(rows, key=lambda r: r["seq"]).asDict() if rows else None
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
