@@ -94,34 +94,83 @@ def upsert_customer_deliveries(spark: SparkSession, source_dir: str) -> DataFram
 def version_history(base: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Attribute versions per key with validity intervals.
 
-    One window pass per key orders the base row first, then the deliveries;
-    a row starts a new version when its attributes differ (nulls equal) from
-    the row before it, which is always the current version's value.
+    A row starts a new version when its attributes differ (nulls equal) from
+    the row before it in (base first, received_at, file_name, line_no) order,
+    which is always the current version's value.
+
+    No window spans a whole key, so a customer with a huge delivery history is
+    still spread over many tasks. Rows are grouped in buckets, one per
+    (key, delivery file) plus the base row; row-level windows run inside a
+    bucket, and only a per-bucket summary (one row per file that names the
+    key) is ordered per key to carry the previous attributes, the version
+    offset and the next version start across bucket boundaries.
     """
     attrs = F.struct(*ATTRIBUTES)
     events = base.select(
         KEY, *ATTRIBUTES, F.lit(0).alias("_src"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_line"),
+        F.lit(None).cast("string").alias("_file"), F.lit(0).cast("bigint").alias("_line"),
     ).unionByName(
         deliveries.select(
             KEY, *ATTRIBUTES, F.lit(1).alias("_src"),
             F.col("received_at").alias("valid_from"),
             F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
         )
+    ).withColumns(
+        {
+            "_a": attrs,
+            # Non-null bucket keys for joins; _src already keeps the base row
+            # (no time, no file) apart from deliveries, which always have both.
+            "_bt": F.coalesce(F.col("valid_from"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+            "_bf": F.coalesce(F.col("_file"), F.lit("")),
+        }
     )
-    w = Window.partitionBy(KEY).orderBy("_src", "valid_from", "_file", "_line")
-    prev = F.lag(attrs).over(w)
-    starts = events.withColumn("_new", prev.isNull() | ~attrs.eqNullSafe(prev)).where("_new")
-    v = Window.partitionBy(KEY).orderBy("_src", "valid_from", "_file", "_line")
-    nxt = F.lead("valid_from").over(v)
-    return starts.select(
+    bucket = [KEY, "_src", "_bt", "_bf"]
+    in_bucket = Window.partitionBy(*bucket).orderBy("_line")
+    across = Window.partitionBy(KEY).orderBy("_src", "_bt", "_bf")
+
+    # Bucket summaries: first and last attributes; the previous bucket's last.
+    summary = events.groupBy(*bucket).agg(
+        F.min_by("_a", "_line").alias("_first_a"),
+        F.max_by("_a", "_line").alias("_last_a"),
+        F.max("valid_from").alias("_from"),
+    )
+    summary = summary.withColumn("_prev_a", F.lag("_last_a").over(across))
+    first_new = F.col("_prev_a").isNull() | ~F.col("_first_a").eqNullSafe(F.col("_prev_a"))
+
+    # Row level: a row starts a version when it differs from the row before
+    # it in its bucket, or (first row of the bucket) from the previous bucket.
+    prev_in = F.lag("_a").over(in_bucket)
+    rows = events.withColumn("_prev_in", prev_in)
+    rows = rows.join(summary.select(*bucket, first_new.alias("_first_new")), bucket)
+    is_new = F.when(F.col("_prev_in").isNull(), F.col("_first_new")).otherwise(~F.col("_a").eqNullSafe(F.col("_prev_in")))
+    starts = rows.withColumn("_new", is_new).where("_new")
+
+    # Per bucket: versions started, and the start of the next version after it.
+    per_bucket = starts.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_line").alias("_last_line")
+    )
+    per_bucket = summary.select(*bucket, "_from").join(per_bucket, bucket, "left").fillna(0, ["_n"])
+    per_bucket = per_bucket.select(
+        *bucket,
+        "_last_line",
+        (F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.first(F.when(F.col("_n") > 0, F.col("_from")), ignorenulls=True)
+        .over(across.rowsBetween(1, Window.unboundedFollowing))
+        .alias("_next_from"),
+        F.max(F.when(F.col("_n") > 0, F.lit(1))).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
+    )
+    numbered = starts.join(per_bucket, bucket).withColumn(
+        "_k", F.row_number().over(Window.partitionBy(*bucket).orderBy("_line"))
+    )
+    last_here = F.col("_line") == F.col("_last_line")
+    return numbered.select(
         KEY,
-        F.row_number().over(v).cast("int").alias("version"),
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_k")).cast("int").alias("version"),
         *ATTRIBUTES,
         "valid_from",
-        nxt.alias("valid_to"),
-        F.lead("_src").over(v).isNull().alias("is_current"),
+        F.when(last_here, F.col("_next_from")).otherwise(F.col("valid_from")).alias("valid_to"),
+        (last_here & F.col("_later").isNull()).alias("is_current"),
     )
 
 
