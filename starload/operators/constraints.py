@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.checked import Checked
+
 
 def primary_key_violations(df: DataFrame, key: str, row_columns: list[str] | None = None) -> DataFrame:
     """Key values held by more than one row, plus one null-key row when any key is null.
@@ -74,15 +76,11 @@ def orphan_row_count(violations: DataFrame) -> DataFrame:
     return violations.agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def check_primary_key(df: DataFrame, key: str, name: str):
+def check_primary_key(df: DataFrame, key: str, name: str) -> Checked:
     """``Checked`` form of the primary-key rule (keys must be unique and not null)."""
-    from starload.operators.checked import Checked
-
     return Checked(name, df, primary_key_violations(df, key))
 
 
-def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str):
+def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str) -> Checked:
     """``Checked`` form of the foreign-key rule (every child key exists in the parent)."""
-    from starload.operators.checked import Checked
-
     return Checked(name, child, foreign_key_violations(child, child_key, parent, parent_key))

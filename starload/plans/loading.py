@@ -31,7 +31,6 @@ from starload.operators.publish import Staged, TableStore, final_name
 from starload.operators.transforms import cluster_by_key
 from starload.plans.acceptance import REASON, _raw_json, dimension_status, fact_status
 from starload.plans.cleaning import DATE_BAD, KEY_STATE, _key_state_col, dimension_rows, fact_rows, orphan_table
-from starload.plans.keyframes import stack_keys
 from starload.session import new_work_dir
 from starload.sources.tables import ROW_ID, read_raw
 from starload.spec import ECOMMERCE_STAR, StarSpec

@@ -79,3 +79,16 @@ def test_repeated_rows_brute_force(spark):
     got = {(r.p, r.q): r.copies for r in repeated_rows(df).collect()}
     expected = {k: v for k, v in Counter(rows).items() if v >= 2}
     assert got == expected
+
+
+def test_key_rules_enforce(spark):
+    from starload.operators.constraints import check_foreign_key, check_primary_key
+
+    parent = spark.createDataFrame([(1,), (2,), (2,)], "k int")
+    child = spark.createDataFrame([(1,), (3,), (None,)], "k int")
+    with pytest.raises(ConstraintViolation):
+        check_primary_key(parent, "k", "pk_test").enforce()
+    assert check_primary_key(parent.distinct(), "k", "pk_test").enforce().count() == 2
+    with pytest.raises(ConstraintViolation) as err:
+        check_foreign_key(child, "k", parent, "k", "fk_test").enforce()
+    assert err.value.count == 1
