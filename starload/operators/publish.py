@@ -89,6 +89,18 @@ class TableStore:
             return None
         return max(rows, key=lambda r: r["seq"]).asDict() if rows else None
 
+    def all_current(self) -> dict[str, dict]:
+        """Newest committed manifest of every table in the store, from one read."""
+        try:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/*/_manifest/*").collect()
+        except AnalysisException:
+            return {}
+        latest: dict[str, dict] = {}
+        for r in rows:
+            if r["table_name"] not in latest or r["seq"] > latest[r["table_name"]]["seq"]:
+                latest[r["table_name"]] = r.asDict()
+        return latest
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 

@@ -76,8 +76,9 @@ def run_load_star_quarantine(
     are kept as they are; the rest are staged and switched in.
     """
     done = {}
+    published = store.all_current()
     for t in [d.name for d in spec.dimensions] + [QUARANTINE, spec.fact]:
-        cur = store.current(t)
+        cur = published.get(t)
         if cur is not None and cur["load_id"] == load_id:
             done[t] = cur["version"]
 
