@@ -13,9 +13,11 @@ from starload.llm.lattice_lm import score_likelihood
 from starload.llm.license_scan import scan_licences
 from starload.llm.mixing import mix_sources
 from starload.llm.packing import pack_documents
+from starload.llm.page_text import extract_main_text
 from starload.llm.quality import score_quality
 from starload.llm.tables import source_table
 from starload.llm.toxicity import score_toxicity
+from starload.llm.vector_search import top_k_by_inner_product
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,6 +30,11 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))
 
 
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth vector."""
+    return top_k_by_inner_product(source_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document. The vocabulary file comes from the
     folder that the environment variable TOKENIZER_DIR names."""
@@ -50,6 +57,11 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))
 
 
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(source_table(spark, source_dir, "pages"))
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = mix_sources(source_table(spark, source_dir, "documents"))
