@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.exact_dedup import exact_duplicates
+from starload.llm.jaccard_join import near_duplicates
 from starload.llm.lattice_lm import score_likelihood
 from starload.llm.license_scan import scan_licences
 from starload.llm.mixing import mix_sources
@@ -30,6 +31,11 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_quality(source_table(spark, source_dir, "documents"), source_table(spark, source_dir, "labels"))
 
 
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes of documents that share most of their five-word shingles."""
+    return near_duplicates(source_table(spark, source_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 most similar vectors of every twentieth vector."""
     return top_k_by_inner_product(source_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
