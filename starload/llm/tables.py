@@ -8,6 +8,7 @@ executor, so a lost executor costs its own tasks only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
 
@@ -22,3 +23,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_smaller(large: DataFrame, keys: DataFrame, on: str, most_rows: int = 2_000_000) -> DataFrame:
+    """Inner join with a written table of narrow rows. It is broadcast while it
+    has at most ``most_rows`` rows (some 50 MB); beyond that both sides are shuffled."""
+    return large.join(F.broadcast(keys) if keys.count() <= most_rows else keys, on)
