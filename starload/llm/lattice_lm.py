@@ -16,15 +16,17 @@ The vocabulary is a SentencePiece model file. Its pieces carry merge ranks
 rather than probabilities, so the probabilities of the given pieces are
 estimated from the training words; the vocabulary itself never changes.
 
-Documents are dealt into blocks by a hash of their id. Per block, each distinct
-word meets the corpus-wide word table once, so what is shuffled for a block is
-its vocabulary rather than its tokens, and no word is hot.
+Texts are read once. Each task turns its documents into blocks: a list of
+distinct words, and the documents as places in that list. Per block, each word
+meets the corpus-wide word table once, so what is shuffled is a block's
+vocabulary rather than its tokens, and no word is hot.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,29 +76,44 @@ class PieceLattice:
         return forward[-1]
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Words of each block and how often training documents use them."""
-    counts: dict[int, Counter[bytes]] = {}
-    pending = 0
+BLOCK_SCHEMA = "block_id string, words array<binary>, counts array<long>, held_out binary, lengths binary, places binary"
 
-    def flush() -> Iterator[pd.DataFrame]:
-        for block, words in counts.items():
-            yield pd.DataFrame({"block_no": block, "word": list(words), "n": list(words.values())})
 
-    for batch in batches:
-        for block, text, learn in zip(batch["block_no"], batch["text"], batch["learn"], strict=True):
-            words = words_of(text)
-            words.append(END)
-            into = counts.setdefault(block, Counter())
-            if learn:
-                into.update(words)
-            else:
-                into.update(dict.fromkeys(words, 0))
-            pending += len(words)
-        if pending > 4_000_000:
-            yield from flush()
-            counts, pending = {}, 0
-    yield from flush()
+def _encode_blocks(block_tokens: int):
+    """Blocks of at least ``block_tokens`` tokens, or what a task has left.
+    ``counts`` are those of training documents; ids follow in ``doc_ids``."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def fresh() -> tuple:
+            index: defaultdict[bytes, int] = defaultdict()
+            index.default_factory = index.__len__
+            return index, [], [], []
+
+        def block() -> pd.DataFrame:
+            lengths = np.array([len(p) for p in places], dtype=np.int32)
+            flat, out = np.concatenate(places), np.array(held_out, dtype=bool)
+            counts = np.bincount(flat[np.repeat(~out, lengths)], minlength=len(index))
+            # The id is written once with its block, so it need not be the same when a task is repeated.
+            return pd.DataFrame(
+                {"block_id": [uuid.uuid4().hex], "words": [list(index)], "counts": [counts], "held_out": [out.tobytes()], "lengths": [lengths.tobytes()], "places": [flat.tobytes()], "doc_ids": [ids]}
+            )
+
+        (index, places, held_out, ids), pending = fresh(), 0
+        for batch in batches:
+            for doc_id, text, out in zip(batch["doc_id"].astype(object), batch["text"], batch["held_out"], strict=True):
+                words = words_of(text)
+                words.append(END)
+                places.append(np.fromiter(map(index.__getitem__, words), dtype=np.int32, count=len(words)))
+                held_out.append(out)
+                ids.append(None if pd.isna(doc_id) else doc_id)
+                pending += len(words)
+                if pending >= block_tokens:
+                    yield block()
+                    (index, places, held_out, ids), pending = fresh(), 0
+        if places:
+            yield block()
+
+    return encode
 
 
 def fit_pieces(words: DataFrame, vocabulary: str, smooth: float = 0.1) -> PieceLattice:
@@ -133,24 +150,26 @@ def fit_pieces(words: DataFrame, vocabulary: str, smooth: float = 0.1) -> PieceL
 
 
 def _score_block(tokens: int, distinct: int):
-    def score(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known = words["n"].to_numpy(float)
+    def score(blocks: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        block, words = blocks.iloc[0], words.sort_values("place")
+        known, log_pieces = words["n"].to_numpy(float), words["log_pieces"].to_numpy(float)
         base = np.log10((known + 1) / (tokens + distinct + 1))
-        inner = np.log10((known + distinct * np.exp(np.maximum(words["log_pieces"].to_numpy(float), -690))) / (tokens + distinct)) if tokens else words["log_pieces"].to_numpy(float) / math.log(10)
-        place = {bytes(w): i for i, w in enumerate(words["word"])}
-        rows = np.empty((len(docs), 4))
-        for i, text in enumerate(docs["text"]):
-            at = [place[w] for w in words_of(text)]
-            at.append(place[END])
-            rows[i] = len(at), np.count_nonzero(known[at]), base[at].sum(), inner[at].sum()
-        out = pd.DataFrame({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": rows[:, 0].astype("int64"), "n_known": rows[:, 1].astype("int64")})
-        out["train_tokens"], out["base_score"], out["score"] = tokens, rows[:, 2], rows[:, 3]
+        if tokens:
+            inner = np.logaddexp(np.log(np.maximum(known, 1e-300)), math.log(distinct) + log_pieces) / math.log(10) - math.log10(tokens + distinct)
+        else:
+            inner = log_pieces / math.log(10)
+        lengths, places = np.frombuffer(block["lengths"], np.int32), np.frombuffer(block["places"], np.int32)
+        first = np.cumsum(lengths) - lengths
+        out = pd.DataFrame({"doc_id": list(block["doc_ids"]), "held_out": np.frombuffer(block["held_out"], bool), "n_tokens": lengths.astype("int64")})
+        out["n_known"] = np.add.reduceat((known > 0).astype("int64")[places], first)
+        out["train_tokens"] = tokens
+        out["base_score"], out["score"] = np.add.reduceat(base[places], first), np.add.reduceat(inner[places], first)
         return out
 
     return score
 
 
-def score_likelihood(docs: DataFrame, vocabulary: str, block_characters: int = 24_000_000) -> DataFrame:
+def score_likelihood(docs: DataFrame, vocabulary: str, block_tokens: int = 4_000_000) -> DataFrame:
     """One row per document: ``doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score``.
 
@@ -159,14 +178,14 @@ def score_likelihood(docs: DataFrame, vocabulary: str, block_characters: int = 2
     by the checksum of its id, is held out and not learned from. Tokens are the
     words, A-Z in lower case, and one end; ``n_known`` counts those seen in
     training. A null text has no words. An empty table gives an empty result; a row
-    that repeats an id is scored like any other. Only ``doc_id`` and ``text`` are read.
+    that repeats an id is scored like any other. ``doc_id`` is an integer; only it and ``text`` are read.
     """
-    characters, rows = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count(F.lit(1))).first()
-    blocks = max(1, -(-characters // block_characters), -(-rows // 200_000))
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
-    dealt = docs.select("doc_id", "text", held_out.alias("held_out"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block_no"))
-    by_block = written(dealt.select("block_no", "text", (~F.col("held_out")).alias("learn")).mapInPandas(_count_words, "block_no long, word binary, n long"), "block-words")
-    counts = written(by_block.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
+    blocks = written(encoded.mapInPandas(_encode_blocks(block_tokens), f"{BLOCK_SCHEMA}, doc_ids array<long>"), "token-blocks")
+    words = blocks.select("block_id", F.posexplode("words").alias("place", "word"))
+    counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
+    counts = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     shared = docs.sparkSession.sparkContext.broadcast(fit_pieces(counts, vocabulary))
 
@@ -178,7 +197,6 @@ def score_likelihood(docs: DataFrame, vocabulary: str, block_characters: int = 2
             yield batch
 
     weighted = counts.mapInPandas(add_pieces, "word binary, n long, log_pieces double")
-    wanted = by_block.select("block_no", "word").distinct().join(weighted, "word")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.groupBy("block_no").cogroup(wanted.groupBy("block_no")).applyInPandas(_score_block(tokens, distinct), schema)
+    wanted = words.join(weighted, "word").select(F.col("block_id").alias("of_block"), "place", "n", "log_pieces")
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.drop("words", "counts").groupBy("block_id").cogroup(wanted.groupBy("of_block")).applyInPandas(_score_block(tokens, distinct), schema)
