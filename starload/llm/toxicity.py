@@ -162,17 +162,19 @@ def telling_parts(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
     here, there = Counter(), Counter()
     for bag in toxic:
         here.update(_parts(bag))
+    parts = len(here)
+    here = Counter({part: n for part, n in here.items() if n > 3})
     for bag in clean:
-        there.update(_parts(bag))
+        there.update(_parts(bag) & here.keys())
     share = len(toxic) / (len(toxic) + len(clean))
-    least = np.log(len(here.keys() | there.keys()) + 1)
+    least = np.log(parts + 1)
 
     def ratio(n: int, m: int) -> float:
         if n / (n + m) <= share:
             return 0.0
         return n * np.log(n / ((n + m) * share)) + (m * np.log(m / ((n + m) * (1 - share))) if m else 0.0)
 
-    return {part for part, n in here.items() if n > 3 and there[part] * 20 <= n and ratio(n, there[part]) > least}
+    return {part for part, n in here.items() if there[part] * 20 <= n and ratio(n, there[part]) > least}
 
 
 def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: int = 600, seed: int = 3) -> ToxicityModel:
@@ -186,10 +188,12 @@ def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: i
     bags = [_words(t) for t in texts]
     toxic = [bag for bag, label in zip(bags, labels, strict=True) if label]
     clean = [bag for bag, label in zip(bags, labels, strict=True) if not label]
+    if not toxic or not clean:
+        return nothing
     telling = telling_parts(toxic, clean)
     harmless = set().union(*clean)
     positive = Counter(w for bag in toxic for w in bag - harmless if not telling.isdisjoint(_parts({w})))
-    if not positive or not harmless:
+    if not positive:
         return nothing
     others = sorted(harmless)
     np.random.default_rng(seed).shuffle(others)
@@ -232,9 +236,19 @@ def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: i
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 2_000) -> ToxicityModel:
-    """Fit on at most ``most_rows`` labelled documents of each class."""
-    rows = training_documents(docs, labels, "toxic", most_rows).select("doc_id", "text", "label").toPandas().sort_values("doc_id")
-    return fit_toxicity_model(list(rows["text"]), rows["label"].to_numpy(float))
+    """Fit on at most ``most_rows`` labelled documents of each class. One task
+    gathers these and trains; only the finished weights return."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}, dtype=object), *batches]).sort_values("doc_id")
+        model = fit_toxicity_model(list(rows["text"]), rows["label"].to_numpy(float))
+        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "slope": [model.slope]})
+
+    sample = training_documents(docs, labels, "toxic", most_rows).select("doc_id", "text", "label")
+    model = sample.repartition(1).mapInPandas(fit, "weights binary, bias double, slope double").first()
+    if model is None:
+        return fit_toxicity_model([], np.zeros(0))
+    return ToxicityModel(np.frombuffer(bytes(model["weights"]), dtype=np.float32), model["bias"], model["slope"])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_rows: int = 2_000) -> DataFrame:
