@@ -32,7 +32,7 @@ _BLOCK_SCHEMA = "block_no long, width int, ids binary, vectors binary"
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Scaled means and deviations of each segment, so that the product of two
     rows bounds the inner product of their vectors from above."""
-    parts = np.array_split(vectors.astype(float), segments, axis=1)
+    parts = np.array_split(vectors.astype(float), min(segments, vectors.shape[1]), axis=1)
     length = np.sqrt([p.shape[1] for p in parts])
     mean = np.stack([p.mean(axis=1) for p in parts], axis=1)
     deviation = np.stack([p.std(axis=1) for p in parts], axis=1)
