@@ -2,11 +2,9 @@
 
 Two loads exist:
 
-* ``run_load_star``: all or nothing. Every table is cleaned and staged once
-  (the conversion failures are counted by an ``Observation`` during that same
-  write), the key rules are checked on the staged key columns, and only if all
-  eighteen checks pass are the staged versions switched in, dimensions first,
-  fact last. On failure nothing already published changes.
+* ``run_load_star``: all or nothing. Conversion and key rules are checked on the
+  key and date columns alone; only if all checks pass are the tables written
+  and switched in, dimensions first, fact last. A failed load writes no table.
 * ``run_load_star_quarantine``: publish the accepted part and write every
   rejected row, with its table and reason, to a ``quarantine`` table. Accepted
   dimensions are staged first; the fact's orphan check then reads only their
@@ -23,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.keys import KEY_BAD, KEY_NULL
@@ -180,48 +178,40 @@ def run_load_star(
     load_id: str,
     spec: StarSpec = ECOMMERCE_STAR,
 ) -> list[tuple[str, int]]:
-    """Clean, stage, check and (only if every check passes) publish the star.
+    """Clean and check the star; stage and publish it only if every check passes.
 
-    Returns the eighteen ``(check_name, violations)`` pairs.
+    Returns the ``(check_name, violations)`` pairs.
     """
+    # Every check reads only the key and date columns it needs; nothing is written before all pass.
     counts: dict[str, int] = {}
-    staged: list[Staged] = []
+    cleaned: dict[str, DataFrame] = {}
     for d in spec.dimensions:
         rows = dimension_rows(raw[d.name], d)
-        obs = Observation(f"clean_{d.name}")
-        metrics = [
+        found = rows.agg(
             F.count_if(F.col(KEY_STATE) == KEY_NULL).alias("null"),
             F.count_if(F.col(KEY_STATE) == KEY_BAD).alias("bad"),
-            F.count_if(F.col(DATE_BAD)).alias("date"),
-        ]
-        data_cols = [c for c in raw[d.name].columns if c != ROW_ID]
-        observed = rows.observe(obs, *metrics).select(*data_cols)
-        staged.append(store.stage(key_ordered(observed, d.key_column), d.name))
-        m = obs.get
-        counts[f"not_null:{d.name}.{d.key_column}"] = m["null"]
-        counts[f"convert:{d.name}.{d.key_column}"] = m["bad"]
+            *[F.count_if(F.col(DATE_BAD)).alias("date") for _ in d.dates[:1]],
+        ).first()
+        counts[f"not_null:{d.name}.{d.key_column}"] = found["null"]
+        counts[f"convert:{d.name}.{d.key_column}"] = found["bad"]
         for r in d.dates:
-            counts[f"date:{d.name}.{r.column}"] = m["date"]
+            counts[f"date:{d.name}.{r.column}"] = found["date"]
+        cleaned[d.name] = rows.select(*[c for c in raw[d.name].columns if c != ROW_ID])
 
     rows = fact_rows(raw[spec.fact], spec)
-    obs = Observation("clean_fact")
     metrics = []
     for r in spec.fact_keys:
         st = F.col(_key_state_col(r.column))
         metrics += [F.count_if(st == KEY_NULL).alias(f"n_{r.column}"), F.count_if(st == KEY_BAD).alias(f"b_{r.column}")]
-    observed = rows.observe(obs, *metrics).select(*spec.fact_columns)
-    staged.append(store.stage(key_ordered(observed, spec.cluster_key, fact=True), spec.fact))
-    m = obs.get
+    found = rows.agg(*metrics).first()
     for r in spec.fact_keys:
-        counts[f"not_null:{spec.fact}.{r.column}"] = m[f"n_{r.column}"]
-        counts[f"convert:{spec.fact}.{r.column}"] = m[f"b_{r.column}"]
+        counts[f"not_null:{spec.fact}.{r.column}"] = found[f"n_{r.column}"]
+        counts[f"convert:{spec.fact}.{r.column}"] = found[f"b_{r.column}"]
+    cleaned[spec.fact] = rows.select(*spec.fact_columns)
 
-    # Key rules over the staged, typed key columns only.
-    version = {s.table: s.version for s in staged}
-    staged_df = {t: spark.read.parquet(*store.version_paths(t, v)) for t, v in version.items()}
     checks = []
     for d in spec.dimensions:
-        per_key = staged_df[d.name].groupBy(F.col(d.key_column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        per_key = cleaned[d.name].groupBy(F.col(d.key_column).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         checks.append(
             per_key.agg(
                 F.lit(d.pk_name).alias("check_name"),
@@ -230,13 +220,13 @@ def run_load_star(
                 ).cast("bigint").alias("violations"),
             )
         )
-    fact_keys = staged_df[spec.fact].select(
+    fact_keys = cleaned[spec.fact].select(
         F.explode(F.array(*[F.struct(F.lit(fk.column).alias("c"), F.col(fk.column).alias("k")) for fk in spec.foreign_keys])).alias("e")
     ).select("e.*").where(F.col("k").isNotNull()).groupBy("c", "k").agg(F.count(F.lit(1)).alias("n"))
     dim_keys = None
     for fk in spec.foreign_keys:
         d = spec.dimension(fk.dimension)
-        part = staged_df[d.name].select(F.lit(fk.column).alias("c"), F.col(d.key_column).alias("k"))
+        part = cleaned[d.name].select(F.lit(fk.column).alias("c"), F.col(d.key_column).alias("k"))
         dim_keys = part if dim_keys is None else dim_keys.unionByName(part)
     orphans = fact_keys.join(dim_keys.where(F.col("k").isNotNull()).distinct(), ["c", "k"], "left_anti")
     for fk in spec.foreign_keys:
@@ -253,12 +243,14 @@ def run_load_star(
         counts[row["check_name"]] = row["violations"]
 
     if all(v == 0 for v in counts.values()):
+        staged = [store.stage(key_ordered(cleaned[d.name], d.key_column), d.name) for d in spec.dimensions]
+        staged.append(store.stage(key_ordered(cleaned[spec.fact], spec.cluster_key, fact=True), spec.fact))
         store.commit(staged, load_id)
     return list(counts.items())
 
 
 def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All-or-nothing load into a fresh folder: eighteen checks and whether the star was published."""
+    """All-or-nothing load into a fresh folder: its checks and whether the star was published."""
     store = TableStore(spark, new_work_dir(spark, "load_star"))
     raw = _raw_tables(spark, source_dir, ECOMMERCE_STAR)
     results = run_load_star(spark, raw, store, load_id=source_dir)

@@ -22,17 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One CSV field: a closed quoted field, an unquoted field, or nothing.
-_QUOTED = r'"(?:[^"]|"")*"'
-_FIELD = rf'(?:{_QUOTED}|[^,"][^,]*|)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*\z"
+# A closed quoted field.
+# Possessive repeats keep the matcher from recursing, however long a field is.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 
 CUSTOMER_EXPORT_COLUMNS = ("Cust_id", "Customer_Name", "Province", "Region", "Customer_Segment")
 CUSTOMER_EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CUSTOMER_EXPORT_COLUMNS])
 
 
 def _record_pattern(n: int) -> str:
-    return "^" + ",".join([f"({_QUOTED}|[^,\"][^,]*|)"] * n) + r"\z"
+    return "^" + ",".join([f"({_QUOTED}|[^,\"][^,]*+|)"] * n) + r"\z"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -40,10 +39,14 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def without_quoted(text: Column) -> Column:
+    """The line with every well-formed quoted field emptied."""
+    return F.regexp_replace(text, rf"(^|,){_QUOTED}(?=,|\z)", "$1")
+
+
 def field_count(text: Column) -> Column:
-    """Number of fields of a line that follows the grammar: quoted fields are
-    removed (they may hold commas), then the separators are counted."""
-    bare = F.regexp_replace(text, rf"(^|,){_QUOTED}", "$1")
+    """Number of fields of a well-formed line: separators outside quotes, and one."""
+    bare = without_quoted(text)
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
@@ -64,7 +67,7 @@ def classify_lines(lines: DataFrame, columns: tuple[str, ...] = CUSTOMER_EXPORT_
     n = field_count(text)
     status = (
         F.when(text == "", F.lit("blank"))
-        .when(~text.rlike(_LINE), F.lit("unbalanced_quote"))
+        .when(without_quoted(text).rlike('(^|,)"'), F.lit("unbalanced_quote"))
         .when(n < len(columns), F.lit("short_row"))
         .when(n > len(columns), F.lit("long_row"))
         .otherwise(F.lit("record"))

@@ -104,3 +104,20 @@ def test_delivered_lines(spark):
             t = pq.read_table(path).to_pylist()
             rows = [(r["file_name"], r["line_no"], r["line"], r["received_at"]) for r in t]
             _check(spark, rows)
+
+
+def test_very_long_fields_do_not_stop_the_job(spark):
+    """Made-up lines with extreme quoting, as a broken export might hold them."""
+    from starload.sources.csv_lines import classify_lines
+
+    lines = {
+        2: '"' + "x" * 50_000 + '",b,c,d,e',
+        3: '"' + '""' * 5_000 + '",b,c,d,e',
+        4: '"' + "x" * 50_000 + ",b,c,d,e",
+        5: "," * 5_000,
+        6: 'a,"b,c",d,"e""f",g',
+        7: 'a,"b"c,d,e,f',
+    }
+    df = spark.createDataFrame([("f", n, text) for n, text in lines.items()], "file_name string, line_no long, line string")
+    found = {r["line_no"]: r["_status"] for r in classify_lines(df).collect()}
+    assert found == {2: "record", 3: "record", 4: "unbalanced_quote", 5: "long_row", 6: "record", 7: "unbalanced_quote"}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.operators.publish import TableStore, final_name
 from starload.plans.acceptance import accept_star
 from starload.plans.guard import guarded_append
+from starload.plans.checks import null_and_bad_counts
 from starload.plans.loading import (
     QUARANTINE,
     _raw_tables,
@@ -68,7 +69,11 @@ def test_all_or_nothing_load(spark, scratch_dir):
 
     dirty = _raw_tables(spark, f"{data_root()}/sf0.001", ECOMMERCE_STAR)
     results = run_load_star(spark, dirty, store, "dirty")
-    assert any(v > 0 for _, v in results)
+    counted = dict(results)
+    assert any(v > 0 for v in counted.values())
+    for r in null_and_bad_counts(dirty).collect():
+        assert counted[f"not_null:{r.table_name}.{r.column_name}"] == r.null_rows
+        assert counted[f"convert:{r.table_name}.{r.column_name}"] == r.bad_rows
     assert {t: store.current(t)["version"] for t in ECOMMERCE_STAR.table_names} == before
     assert store.read(ECOMMERCE_STAR.fact).count() == fact_rows
 
