@@ -8,10 +8,10 @@ immutable version folders plus small manifest files::
 
 A version folder is written in full (Spark's job commit makes its files
 visible at once) before any manifest names it; a manifest is itself a tiny
-Spark write, visible only once committed. A manifest may name several version
-folders (comma-separated): an append adds a folder without rewriting the
-table. Readers follow the newest committed manifest, so they see either the
-old or the new version, never a partial one.
+Spark write, visible only once committed. A manifest either replaces the table
+or adds one folder to it. Readers take the newest replacement and everything
+added since, so they never see a partial version, and appends made at the same
+time all count.
 Swapping several tables is a sequence of such single-table switches, made in
 the order the caller gives (dimensions first, fact last).
 
@@ -27,8 +27,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "seq STRING, version STRING, load_id STRING, table_name STRING"
+MANIFEST_SCHEMA = "seq STRING, version STRING, load_id STRING, table_name STRING, adds BOOLEAN"
 
 
 def final_name(name: str) -> str:
@@ -62,11 +63,12 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self.version_path(table, version))
         return Staged(table, version)
 
-    def commit(self, staged: list[Staged], load_id: str = "") -> None:
-        """Make staged versions current, one table after another, in list order."""
+    def commit(self, staged: list[Staged], load_id: str = "", adds: bool = False) -> None:
+        """Make staged versions current, one table after another, in list order.
+        With ``adds`` they join the table's current rows instead of replacing them."""
         for s in staged:
             seq = f"{time.time_ns():020d}"
-            row = [(seq, s.version, load_id, s.table)]
+            row = [(seq, s.version, load_id, s.table, adds)]
             (
                 self.spark.createDataFrame(row, MANIFEST_SCHEMA)
                 .coalesce(1)
@@ -74,38 +76,40 @@ class TableStore:
                 .json(f"{self.root}/{s.table}/_manifest/{seq}-{uuid.uuid4().hex[:8]}")
             )
 
-    def manifests(self, table: str) -> DataFrame:
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(self._manifest_glob(final_name(table)))
-
     def current(self, table: str) -> dict | None:
-        """The newest committed manifest of ``table`` (seq, version, load_id), or None.
-
-        Manifests are one tiny row per switch, so they are read in one job and
-        the newest is picked on the driver.
-        """
-        try:
-            rows = self.manifests(table).collect()
-        except AnalysisException:
-            return None
-        return max(rows, key=lambda r: r["seq"]).asDict() if rows else None
+        """What makes up ``table`` now: its parts (``version``, comma-separated)
+        and the ``load_ids`` that wrote them, or None."""
+        return self._newest(self._manifest_glob(final_name(table))).get(final_name(table))
 
     def all_current(self) -> dict[str, dict]:
-        """Newest committed manifest of every table in the store, from one read."""
+        """The same for every table in the store, from one read."""
+        return self._newest(f"{self.root}/*/_manifest/*")
+
+    def _newest(self, manifests: str) -> dict[str, dict]:
+        """Replaced versions are left behind by the aggregate; one row per table is collected."""
+        entry, adds = F.struct("seq", "version", "load_id"), F.coalesce("adds", F.lit(False))
         try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/*/_manifest/*").collect()
+            rows = (
+                self.spark.read.schema(MANIFEST_SCHEMA)
+                .json(manifests)
+                .groupBy("table_name")
+                .agg(F.max(F.when(~adds, entry)).alias("base"), F.collect_list(F.when(adds, entry)).alias("added"))
+                .select("table_name", "base", F.filter("added", lambda a: F.col("base").isNull() | (a["seq"] > F.col("base.seq"))).alias("added"))
+                .collect()
+            )
         except AnalysisException:
             return {}
-        latest: dict[str, dict] = {}
+        found = {}
         for r in rows:
-            if r["table_name"] not in latest or r["seq"] > latest[r["table_name"]]["seq"]:
-                latest[r["table_name"]] = r.asDict()
-        return latest
+            parts = ([r["base"]] if r["base"] else []) + sorted(r["added"])
+            found[r["table_name"]] = {"version": ",".join(p["version"] for p in parts), "load_ids": [p["load_id"] for p in parts]}
+        return found
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
     def version_paths(self, table: str, versions: str) -> list[str]:
-        """Folders of a manifest's comma-separated version list."""
+        """Folders of a comma-separated list of parts."""
         return [self.version_path(final_name(table), v) for v in versions.split(",")]
 
     def current_paths(self, table: str) -> list[str]:
@@ -119,17 +123,7 @@ class TableStore:
         return self.spark.read.parquet(*self.current_paths(table))
 
     def append(self, df: DataFrame, table: str, load_id: str = "") -> Staged:
-        """Add ``df`` as a new part of ``table``: the new part is written, then
-        one manifest names the old parts plus the new one."""
-        table = final_name(table)
-        cur = self.current(table)
+        """Add ``df`` as a new part of ``table``; its other parts are neither read nor rewritten."""
         part = self.stage(df, table)
-        versions = f"{cur['version']},{part.version}" if cur else part.version
-        self.commit([Staged(table, versions)], load_id)
-        return Staged(table, versions)
-
-    def publish(self, tables: list[tuple[str, DataFrame]], load_id: str = "") -> list[Staged]:
-        """Stage every table first, then switch them in the given order."""
-        staged = [self.stage(df, name) for name, df in tables]
-        self.commit(staged, load_id)
-        return staged
+        self.commit([part], load_id, adds=True)
+        return part

@@ -36,13 +36,14 @@ def top_n(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFr
     return df.limit(n)
 
 
-def cluster_by_key(df: DataFrame, keys: list[str], tie_breakers: list[str] | None = None, num_files: int | None = None) -> DataFrame:
+def cluster_by_key(df: DataFrame, keys: list[str], tie_breakers: list[Column] | None = None, num_files: int | None = None) -> DataFrame:
     """Lay rows out in key order: range partitions with disjoint key ranges,
     each sorted, so every written file covers its own key range.
 
-    ``tie_breakers`` are extra range columns that let one very large key spread
-    over several files instead of making one oversized file.
+    ``tie_breakers`` are extra range columns that let a very large key spread
+    over several files instead of making one oversized file. Where they are null,
+    a key stays in one file.
     """
-    range_cols = [F.col(k) for k in keys] + [F.col(c) for c in (tie_breakers or [])]
+    range_cols = [F.col(k) for k in keys] + (tie_breakers or [])
     parts = df.repartitionByRange(num_files, *range_cols) if num_files else df.repartitionByRange(*range_cols)
     return parts.sortWithinPartitions(*range_cols)

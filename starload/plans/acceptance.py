@@ -3,7 +3,7 @@
 Dimensions: rows with a null or bad key, or a bad date, are rejected. For a
 key left on several rows, identical rows (after cleaning, nulls equal) keep
 one copy and reject the other copies; differing rows are all rejected. The
-decision is one hash aggregate per key (``min`` and ``max`` of the cleaned row
+decision is one aggregate per key (``min`` and ``max`` of the cleaned row
 are equal exactly when all rows agree), and the copy that is kept is the one
 with the smallest stored row identity, so no per-key window or list is built,
 however many copies a key has.
@@ -11,10 +11,14 @@ however many copies a key has.
 Facts: rows are rejected for a null or bad key, or a key absent from the kept
 rows of its dimension. The orphan keys are found on aggregated keys and only
 that set is joined back to the fact rows.
+
+Rejected rows keep their original values as JSON, so a bad key or date can be
+seen, repaired and checked again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +32,17 @@ from starload.plans.cleaning import (
     fact_rows,
     fact_violation,
     flag_orphans,
-    flag_orphans_from,
+    raw_name,
 )
 from starload.plans import sqlrules
+from starload.session import written
 from starload.sources.tables import ROW_ID, read_raw
 from starload.spec import ECOMMERCE_STAR, DimensionSpec, StarSpec
 
 REASON = "reason"
-QUARANTINE_COLUMNS = ["table_name", REASON, "row_json"]
+ROW_JSON = "row_json"
+#: Times keep their microseconds on the way to JSON and back.
+JSON_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -80,34 +87,59 @@ def dimension_status(raw: DataFrame, dim: DimensionSpec) -> tuple[DataFrame, Dat
         .when(~F.col("_same"), F.lit("duplicate_key"))
         .when(F.col(ROW_ID) != F.col("_first"), F.lit("duplicate_copy"))
     )
-    status = judged.select(*data_cols, reason.alias(REASON))
-    return accepted, status
+    originals = [raw_name(c) for c in data_cols if raw_name(c) in judged.columns]
+    return accepted, judged.select(*data_cols, *originals, reason.alias(REASON))
+
+
+def accepted_dimensions(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> dict[str, DataFrame]:
+    """The accepted rows of every dimension, written once and read back."""
+    return {d.name: written(dimension_status(raw[d.name], d)[0], f"accepted-{d.name}") for d in spec.dimensions}
+
+
+def accepted_rows(fact: DataFrame, dimensions: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """Rows of ``fact`` (cleaned keys) whose four keys are in the accepted dimensions."""
+    for fk in spec.foreign_keys:
+        fact = fact.join(dimensions[fk.dimension].select(F.col(spec.dimension(fk.dimension).key_column).alias(fk.column)), fk.column, "left_semi")
+    return fact
 
 
 def fact_status(
     raw_fact: DataFrame,
-    kept_keys: dict[str, DataFrame] | None,
+    kept_keys: dict[str, DataFrame],
     spec: StarSpec = ECOMMERCE_STAR,
-    orphans: DataFrame | None = None,
 ) -> DataFrame:
-    """Every fact row with cleaned keys and ``reason`` (null when accepted).
+    """Every fact row with cleaned keys, original key texts and ``reason``
+    (null when accepted). ``kept_keys`` holds each dimension's ``key_value``."""
+    flagged = flag_orphans(fact_rows(raw_fact, spec), spec, kept_keys)
+    originals = [raw_name(r.column) for r in spec.fact_keys]
+    return flagged.select(*spec.fact_columns, *originals, fact_violation(spec).alias(REASON))
+
+
+def judged_fact(raw_fact: DataFrame, kept_keys: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """Every fact row with cleaned keys, ``reason``, and ``row_json`` for rejected rows:
+    all that is needed to publish and to quarantine from one written copy."""
+    status = fact_status(raw_fact, kept_keys, spec)
+    original = F.when(F.col(REASON).isNotNull(), _raw_json(status, spec.fact_columns))
+    return status.select(*spec.fact_columns, REASON, original.alias(ROW_JSON))
 
-    Orphans are judged against ``kept_keys``, or taken from ``orphans`` (a
-    written ``column_name, key_value`` table) when the caller computed them once.
-    """
-    rows = fact_rows(raw_fact, spec)
-    flagged = flag_orphans_from(rows, spec, orphans) if orphans is not None else flag_orphans(rows, spec, kept_keys)
-    return flagged.select(*spec.fact_columns, fact_violation(spec).alias(REASON))
 
+def _raw_json(df: DataFrame, cols: Sequence[str]) -> Column:
+    """The row as it was delivered; null values are left out."""
+    original = [F.col(raw_name(c) if raw_name(c) in df.columns else c).alias(c) for c in cols]
+    return F.to_json(F.struct(*original), JSON_FORMAT)
 
-def _raw_json(df: DataFrame, cols: list[str]) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+def rejected_rows(status: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
+    """``table_name, reason, row_json`` of the rejected rows of one table."""
+    rejected = status.where(F.col(REASON).isNotNull())
+    return rejected.select(F.lit(table).alias("table_name"), REASON, _raw_json(status, cols).alias(ROW_JSON))
 
 
 def accept_star(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> AcceptedStar:
     """Split the raw star into accepted tables and rejected rows with reasons.
 
-    Dimension tables must carry ``_row_id``.
+    Dimension tables must carry ``_row_id``. The accepted dimensions and the
+    orphan keys are written under the work root; the rest is lazy.
     """
     dims: dict[str, DataFrame] = {}
     statuses: dict[str, DataFrame] = {}
@@ -115,21 +147,12 @@ def accept_star(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> A
     rejected = []
     for d in spec.dimensions:
         acc, st = dimension_status(raw[d.name], d)
-        dims[d.name] = acc
+        dims[d.name] = written(acc, f"accepted-{d.name}")
         statuses[d.name] = st
-        kept[d.name] = acc.select(F.col(d.key_column).alias("key_value"))
-        cols = [c for c in raw[d.name].columns if c != ROW_ID]
-        rejected.append(
-            st.where(F.col(REASON).isNotNull()).select(
-                F.lit(d.name).alias("table_name"), REASON, _raw_json(st, cols).alias("row_json")
-            )
-        )
+        kept[d.name] = dims[d.name].select(F.col(d.key_column).alias("key_value"))
+        rejected.append(rejected_rows(st, d.name, [c for c in raw[d.name].columns if c != ROW_ID]))
     fst = fact_status(raw[spec.fact], kept, spec)
-    rejected.append(
-        fst.where(F.col(REASON).isNotNull()).select(
-            F.lit(spec.fact).alias("table_name"), REASON, _raw_json(fst, list(spec.fact_columns)).alias("row_json")
-        )
-    )
+    rejected.append(rejected_rows(fst, spec.fact, spec.fact_columns))
     fact = fst.where(F.col(REASON).isNull()).select(*spec.fact_columns)
     out = rejected[0]
     for r in rejected[1:]:
@@ -137,11 +160,16 @@ def accept_star(raw: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> A
     return AcceptedStar(dims, fact, out, statuses, fst)
 
 
-def accepted_star(spark: SparkSession, source_dir: str, spec: StarSpec = ECOMMERCE_STAR) -> AcceptedStar:
-    """The accepted star computed from the raw exports in ``source_dir`` (lazy, no writes)."""
+def raw_tables(spark: SparkSession, source_dir: str, spec: StarSpec = ECOMMERCE_STAR) -> dict[str, DataFrame]:
+    """The raw exports of ``source_dir``, dimensions with their row identities."""
     raw = {d.name: read_raw(spark, source_dir, d.name, with_row_id=True) for d in spec.dimensions}
     raw[spec.fact] = read_raw(spark, source_dir, spec.fact)
-    return accept_star(raw, spec)
+    return raw
+
+
+def accepted_star(spark: SparkSession, source_dir: str, spec: StarSpec = ECOMMERCE_STAR) -> AcceptedStar:
+    """The accepted star computed from the raw exports in ``source_dir``."""
+    return accept_star(raw_tables(spark, source_dir, spec), spec)
 
 
 def reconciliation(star: AcceptedStar, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
@@ -184,15 +212,15 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation(star)
 
 
-def denormalize(star: AcceptedStar, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """Each accepted fact row joined to its one row in every dimension.
+def denormalize(fact: DataFrame, dimensions: dict[str, DataFrame], spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """Each row of ``fact`` (cleaned keys) joined to its one row in every accepted dimension.
 
-    Every dimension has one row per key, so the joins never multiply rows.
-    Small dimensions are broadcast by adaptive execution once their size is
-    measured; large ones (orders, shipments grow with the fact) sort-merge,
-    with skewed partitions split.
+    Every dimension has one row per key, so the joins never multiply rows, and
+    they drop the rows whose keys are null, bad or orphans. Small written
+    dimensions are broadcast; large ones (orders, shipments grow with the fact)
+    sort-merge, with skewed partitions split.
     """
-    out = star.fact
+    out = fact
     extra: list[str] = []
     for fk in spec.foreign_keys:
         d = spec.dimension(fk.dimension)
@@ -200,20 +228,24 @@ def denormalize(star: AcceptedStar, spec: StarSpec = ECOMMERCE_STAR) -> DataFram
         # Order_ID) is not joined twice.
         cols = [c for c in d.columns if c != d.key_column and c not in extra]
         extra += cols
-        out = out.join(star.dimensions[fk.dimension].select(d.key_column, *cols), fk.column, "inner")
+        out = out.join(dimensions[fk.dimension].select(d.key_column, *cols), fk.column, "inner")
     return out.select(*spec.fact_columns, *extra)
 
 
 def star_denormalize(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per accepted fact row with its customer, order, product and shipment."""
-    return denormalize(accepted_star(spark, source_dir))
+    raw = raw_tables(spark, source_dir)
+    return denormalize(fact_rows(raw[ECOMMERCE_STAR.fact]), accepted_dimensions(raw))
 
 
-def order_ship_pairs(star: AcceptedStar) -> DataFrame:
+def order_ship_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (order, shipment) pairs of accepted fact rows with both dates and row counts."""
-    pairs = star.fact.groupBy("Ord_id", "Ship_id").agg(F.count(F.lit(1)).alias("fact_rows"))
-    orders = star.dimensions["orders_dimen"].select("Ord_id", "Order_Date")
-    ships = star.dimensions["shipping_dimen"].select("Ship_id", "Ship_Date")
+    raw = raw_tables(spark, source_dir)
+    dimensions = accepted_dimensions(raw)
+    keys = fact_rows(raw[ECOMMERCE_STAR.fact]).select("Ord_id", "Ship_id", "Cust_id", "Prod_id")
+    pairs = accepted_rows(keys, dimensions).groupBy("Ord_id", "Ship_id").agg(F.count(F.lit(1)).alias("fact_rows"))
+    orders = dimensions["orders_dimen"].select("Ord_id", "Order_Date")
+    ships = dimensions["shipping_dimen"].select("Ship_id", "Ship_Date")
     return (
         pairs.join(orders, "Ord_id", "inner")
         .join(ships, "Ship_id", "inner")
@@ -223,7 +255,7 @@ def order_ship_pairs(star: AcceptedStar) -> DataFrame:
 
 def ship_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order and shipment pairs whose shipment is dated before the order (reported, never rejected)."""
-    pairs = order_ship_pairs(accepted_star(spark, source_dir))
+    pairs = order_ship_pairs(spark, source_dir)
     return pairs.where(F.col("Ship_Date") < F.col("Order_Date")).select(
         "Ord_id",
         "Ship_id",
@@ -236,7 +268,7 @@ def ship_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_ship_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days from order to shipment over the accepted star: pairs and fact rows per lag."""
-    pairs = order_ship_pairs(accepted_star(spark, source_dir))
+    pairs = order_ship_pairs(spark, source_dir)
     return pairs.groupBy(F.datediff("Ship_Date", "Order_Date").cast("int").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("fact_rows").cast("bigint").alias("fact_rows")
     )

@@ -8,8 +8,9 @@ counts when they are small).
 
 Fact cleaning converts the four keys in the same single projection. Orphans are
 found on aggregated keys: each key column's distinct values (read alone from
-the columnar files) are anti-joined with the dimension's distinct keys, and
-only that (usually tiny) orphan set is joined back to the fact rows.
+the columnar files) are anti-joined with the dimension's distinct keys. The
+orphan keys are written as a side table, so its size is known when it is joined
+back to the fact rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import parse_date
 from starload.functions.keys import KEY_BAD, KEY_NULL, key_state
 from starload.plans import sqlrules
+from starload.session import written
 from starload.sources.tables import read_raw
 from starload.spec import ECOMMERCE_STAR, DimensionSpec, StarSpec
 
@@ -32,9 +34,15 @@ def _key_state_col(column: str) -> str:
     return f"_state_{column}"
 
 
+def raw_name(column: str) -> str:
+    """Where the uncleaned text of a cleaned column is kept."""
+    return f"_raw_{column}"
+
+
 def dimension_rows(raw: DataFrame, dim: DimensionSpec) -> DataFrame:
     """Row-level cleaning of a dimension: INT key, parsed dates, key state and
-    a bad-date flag; columns stay in stored order, extra raw columns kept.
+    a bad-date flag; columns stay in stored order, extra raw columns kept. The
+    original text of each cleaned column stays under its ``raw_name``.
 
     The cleaned values are computed in their own projection and the flags
     read them from there, so each regex runs once per row.
@@ -50,7 +58,7 @@ def dimension_rows(raw: DataFrame, dim: DimensionSpec) -> DataFrame:
         bad_date = bad_date | (F.col(rule.column).isNotNull() & F.col(f"_clean_{rule.column}").isNull())
     step = step.withColumns({KEY_STATE: key_state(F.col(key), F.col(tmp_key)), DATE_BAD: bad_date})
     replaced = {key: F.col(tmp_key)} | {r.column: F.col(f"_clean_{r.column}") for r in dim.dates}
-    return step.withColumns(replaced).drop(*cleaned)
+    return step.withColumns(replaced | {raw_name(c): F.col(c) for c in replaced}).drop(*cleaned)
 
 
 def key_row_counts(rows: DataFrame, key: str, name: str = "_key_rows") -> DataFrame:
@@ -86,13 +94,14 @@ def dimension_keys(raw: DataFrame, dim: DimensionSpec) -> DataFrame:
 
 
 def fact_rows(raw_fact: DataFrame, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
-    """Fact rows with the four keys cleaned to INT and one key state per key."""
+    """Fact rows with the four keys cleaned to INT, one key state per key, and
+    the original key texts under their ``raw_name``."""
     cleaned = {f"_clean_{r.column}": r.clean(F.col(r.column)) for r in spec.fact_keys}
     step = raw_fact.withColumns(cleaned)
     states = {
         _key_state_col(r.column): key_state(F.col(r.column), F.col(f"_clean_{r.column}")) for r in spec.fact_keys
     }
-    step = step.withColumns(states)
+    step = step.withColumns(states | {raw_name(r.column): F.col(r.column) for r in spec.fact_keys})
     return step.withColumns({r.column: F.col(f"_clean_{r.column}") for r in spec.fact_keys}).drop(*cleaned)
 
 
@@ -107,17 +116,11 @@ def flag_orphans(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFra
 
     Each orphan set comes from one narrow aggregation (the scan reads only
     that key column, and the partial aggregate reduces it to distinct keys
-    before the shuffle), anti-joined with the parent's keys. Orphan sets are
-    small, so adaptive execution broadcasts them once measured and the fact
-    rows are joined without being shuffled.
+    before the shuffle), anti-joined with the parent's keys, and is written. A
+    small written table is broadcast, so fact rows stay where they are; a large
+    one is sort-merged with plain shuffles, whose skewed partitions are split.
     """
-    out = fact
-    for fk in spec.foreign_keys:
-        orphans = orphan_keys(fact, fk.column, parent_keys[fk.dimension]).select(
-            F.col("key_value").alias(fk.column), F.lit(True).alias(f"_orphan_{fk.column}")
-        )
-        out = out.join(orphans, fk.column, "left")
-    return out
+    return flag_orphans_from(fact, spec, written(orphan_table(fact, spec, parent_keys), "orphan-keys"))
 
 
 def orphan_table(fact: DataFrame, spec: StarSpec, parent_keys: dict[str, DataFrame]) -> DataFrame:

@@ -6,15 +6,17 @@ Two loads exist:
   key and date columns alone; only if all checks pass are the tables written
   and switched in, dimensions first, fact last. A failed load writes no table.
 * ``run_load_star_quarantine``: publish the accepted part and write every
-  rejected row, with its table and reason, to a ``quarantine`` table. Accepted
-  dimensions are staged first; the fact's orphan check then reads only their
-  key columns back, so the dimension work is not repeated.
+  rejected row, with its table, reason and original values, to a ``quarantine``
+  table. Accepted dimensions are staged first and their keys read back. Fact
+  rows are judged once and written with their reason; the quarantine and the
+  published fact are both made from that copy.
 
 Each table is laid out in key order before it is written (range partitions,
-sorted within), the fact by customer with tie-breaking columns so the hot
-customer spreads over several files. A load is identified by a ``load_id``;
-rerunning a stopped load with the same id skips tables it already published
-and finishes the rest, so no table ends up with rows twice or missing.
+sorted within), the fact by customer. Only a customer with more rows than a file
+holds spreads over several files. A load is identified by a ``load_id``, by
+default made from the delivered files; rerunning a stopped load with the same id
+skips tables it already published and finishes the rest, so no table ends up
+with rows twice or missing.
 """
 
 from __future__ import annotations
@@ -27,16 +29,24 @@ from pyspark.sql import functions as F
 from starload.functions.keys import KEY_BAD, KEY_NULL
 from starload.operators.publish import Staged, TableStore, final_name
 from starload.operators.transforms import cluster_by_key
-from starload.plans.acceptance import REASON, _raw_json, dimension_status, fact_status
-from starload.plans.cleaning import DATE_BAD, KEY_STATE, _key_state_col, dimension_rows, fact_rows, orphan_table
-from starload.session import new_work_dir
-from starload.sources.tables import ROW_ID, read_raw
+from starload.plans.acceptance import (
+    REASON,
+    ROW_JSON,
+    accepted_star,
+    dimension_status,
+    judged_fact,
+    raw_tables,
+    rejected_rows,
+)
+from starload.plans.cleaning import DATE_BAD, KEY_STATE, _key_state_col, dimension_rows, fact_rows
+from starload.session import new_work_dir, written
+from starload.sources.tables import ROW_ID, table_path
 from starload.spec import ECOMMERCE_STAR, StarSpec
 
 QUARANTINE = "quarantine"
-# Extra range columns for the fact layout, so one very large customer can
-# span several files instead of forming one oversized file.
+# Range columns that spread a customer who has more rows than a file over several files.
 FACT_TIE_BREAKERS = ("Ord_id", "Ship_id", "Prod_id", "Loaded_At")
+ROWS_PER_FILE = 4_000_000
 
 StageHook = Callable[[str], None]
 
@@ -45,16 +55,29 @@ def _noop(_: str) -> None:
     return None
 
 
-def key_ordered(df: DataFrame, key: str, fact: bool = False, num_files: int | None = None) -> DataFrame:
-    """Range-partition and sort by ``key``; the fact also by its tie-breakers."""
-    ties = list(FACT_TIE_BREAKERS) if fact else []
-    return cluster_by_key(df, [key], tie_breakers=ties, num_files=num_files)
+def customer_ordered(fact: DataFrame, key: str, num_files: int | None = None) -> DataFrame:
+    """Fact rows in files of disjoint ranges of ``key``. A key spans files only
+    when it has more rows than a file's share; there are fewer such keys than files.
+
+    ``fact`` is read several times (key counts, range sampling, the rows), so it
+    should be a stored table.
+    """
+    rows = fact.count()
+    files = num_files or max(1, -(-rows // ROWS_PER_FILE))
+    if files == 1:
+        return cluster_by_key(fact, [key], num_files=1)
+    large = [r[key] for r in fact.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > rows / files).collect()]
+    ties = [F.when(F.col(key).isin(large), F.col(c)) for c in FACT_TIE_BREAKERS] if large else []
+    return cluster_by_key(fact, [key], tie_breakers=ties, num_files=files)
 
 
-def _raw_tables(spark: SparkSession, source_dir: str, spec: StarSpec) -> dict[str, DataFrame]:
-    raw = {d.name: read_raw(spark, source_dir, d.name, with_row_id=True) for d in spec.dimensions}
-    raw[spec.fact] = read_raw(spark, source_dir, spec.fact)
-    return raw
+def delivery_id(spark: SparkSession, source_dir: str, spec: StarSpec = ECOMMERCE_STAR) -> str:
+    """A load id made from the paths, sizes and times of the delivered files, so
+    a new delivery in the same folder is a new load. Only the files' listing is read."""
+    paths = [table_path(source_dir, t) for t in spec.table_names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"files-{found[0]}-{found[1]}"
 
 
 # ------------------------------------------------------ quarantining load
@@ -77,7 +100,7 @@ def run_load_star_quarantine(
     published = store.all_current()
     for t in [d.name for d in spec.dimensions] + [QUARANTINE, spec.fact]:
         cur = published.get(t)
-        if cur is not None and cur["load_id"] == load_id:
+        if cur is not None and load_id in cur["load_ids"]:
             done[t] = cur["version"]
 
     staged: list[Staged] = []
@@ -87,13 +110,10 @@ def run_load_star_quarantine(
         statuses[d.name] = status
         if d.name not in done:
             on_stage(f"stage:{d.name}")
-            staged.append(store.stage(key_ordered(accepted, d.key_column), d.name))
+            staged.append(store.stage(cluster_by_key(accepted, [d.key_column]), d.name))
 
     # Orphans are judged against the kept dimension keys, read back from the
     # staged (or already published) dimension files: one narrow column each.
-    # The orphan keys are found once and written as a small side table; the
-    # fact pipeline below runs more than once (quarantine, range sampling,
-    # fact write) and each run only joins that table back.
     versions = {s.table: s.version for s in staged} | done
     kept = {
         d.name: spark.read.parquet(*store.version_paths(d.name, versions[d.name])).select(
@@ -101,36 +121,22 @@ def run_load_star_quarantine(
         )
         for d in spec.dimensions
     }
-    on_stage("stage:orphans")
-    side = store.stage(orphan_table(fact_rows(raw[spec.fact], spec), spec, kept), "_orphans")
-    orphans = spark.read.parquet(store.version_path(side.table, side.version))
-    fst = fact_status(raw[spec.fact], None, spec, orphans=orphans)
+    if QUARANTINE not in done or spec.fact not in done:
+        on_stage("stage:judged")
+        judged = written(judged_fact(raw[spec.fact], kept, spec), "judged-fact")
 
     if QUARANTINE not in done:
-        parts = []
+        rejected = judged.where(F.col(REASON).isNotNull()).select(F.lit(spec.fact).alias("table_name"), REASON, ROW_JSON)
         for d in spec.dimensions:
-            st = statuses[d.name]
             cols = [c for c in raw[d.name].columns if c != ROW_ID]
-            parts.append(
-                st.where(F.col(REASON).isNotNull()).select(
-                    F.lit(d.name).alias("table_name"), REASON, _raw_json(st, cols).alias("row_json")
-                )
-            )
-        parts.append(
-            fst.where(F.col(REASON).isNotNull()).select(
-                F.lit(spec.fact).alias("table_name"), REASON, _raw_json(fst, list(spec.fact_columns)).alias("row_json")
-            )
-        )
-        rejected = parts[0]
-        for p in parts[1:]:
-            rejected = rejected.unionByName(p)
+            rejected = rejected.unionByName(rejected_rows(statuses[d.name], d.name, cols))
         on_stage(f"stage:{QUARANTINE}")
         staged.append(store.stage(rejected, QUARANTINE))
 
     if spec.fact not in done:
-        accepted_fact = fst.where(F.col(REASON).isNull()).select(*spec.fact_columns)
+        accepted_fact = judged.where(F.col(REASON).isNull()).select(*spec.fact_columns)
         on_stage(f"stage:{spec.fact}")
-        staged.append(store.stage(key_ordered(accepted_fact, spec.cluster_key, fact=True), spec.fact))
+        staged.append(store.stage(customer_ordered(accepted_fact, spec.cluster_key), spec.fact))
 
     # Dimensions first, then the quarantine, the fact last.
     for s in staged:
@@ -141,10 +147,14 @@ def run_load_star_quarantine(
 
 def load_star_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantining load into a fresh folder; returns the published fact table."""
-    store = TableStore(spark, new_work_dir(spark, "load_star_quarantine"))
-    raw = _raw_tables(spark, source_dir, ECOMMERCE_STAR)
-    run_load_star_quarantine(spark, raw, store, load_id=source_dir)
-    return store.read(ECOMMERCE_STAR.fact)
+    return quarantined_star(spark, source_dir, "load_star_quarantine").read(ECOMMERCE_STAR.fact)
+
+
+def quarantined_star(spark: SparkSession, source_dir: str, label: str) -> TableStore:
+    """A fresh store that holds the accepted star and the quarantine of ``source_dir``."""
+    store = TableStore(spark, new_work_dir(spark, label))
+    run_load_star_quarantine(spark, raw_tables(spark, source_dir), store, delivery_id(spark, source_dir))
+    return store
 
 
 def published_counts(store: TableStore, tables: list[str]) -> DataFrame:
@@ -159,11 +169,11 @@ def resume_star_load(spark: SparkSession, source_dir: str, target: str, load_id:
     """Finish (or run) the quarantining load into ``target`` and count each published table.
 
     A run that stopped part-way leaves its finished tables published under the
-    same load id; this run publishes only the rest.
+    same load id; this run publishes only the rest. Without ``load_id`` the
+    delivered files decide: the same files resume, changed ones load anew.
     """
     store = TableStore(spark, target)
-    raw = _raw_tables(spark, source_dir, ECOMMERCE_STAR)
-    run_load_star_quarantine(spark, raw, store, load_id=load_id or source_dir)
+    run_load_star_quarantine(spark, raw_tables(spark, source_dir), store, load_id or delivery_id(spark, source_dir))
     names = [d.name for d in ECOMMERCE_STAR.dimensions] + [ECOMMERCE_STAR.fact, QUARANTINE]
     return published_counts(store, names)
 
@@ -243,8 +253,8 @@ def run_load_star(
         counts[row["check_name"]] = row["violations"]
 
     if all(v == 0 for v in counts.values()):
-        staged = [store.stage(key_ordered(cleaned[d.name], d.key_column), d.name) for d in spec.dimensions]
-        staged.append(store.stage(key_ordered(cleaned[spec.fact], spec.cluster_key, fact=True), spec.fact))
+        staged = [store.stage(cluster_by_key(cleaned[d.name], [d.key_column]), d.name) for d in spec.dimensions]
+        staged.append(store.stage(customer_ordered(cleaned[spec.fact], spec.cluster_key), spec.fact))
         store.commit(staged, load_id)
     return list(counts.items())
 
@@ -252,8 +262,7 @@ def run_load_star(
 def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-or-nothing load into a fresh folder: its checks and whether the star was published."""
     store = TableStore(spark, new_work_dir(spark, "load_star"))
-    raw = _raw_tables(spark, source_dir, ECOMMERCE_STAR)
-    results = run_load_star(spark, raw, store, load_id=source_dir)
+    results = run_load_star(spark, raw_tables(spark, source_dir), store, delivery_id(spark, source_dir))
     published = all(v == 0 for _, v in results)
     return spark.createDataFrame(
         [(name, int(v), published) for name, v in results],
@@ -267,31 +276,33 @@ def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_tables(store: TableStore, tables: list[tuple[str, DataFrame]], keys: dict[str, str], load_id: str = "") -> list[Staged]:
     """Stage every table in key order under its final name, then switch them
     in the given order (pass dimensions first, fact last)."""
-    fact = ECOMMERCE_STAR.fact
-    staged = [
-        store.stage(key_ordered(df, keys[final_name(name)], fact=final_name(name) == fact), final_name(name))
-        for name, df in tables
-    ]
+    staged = []
+    for name, df in tables:
+        order = customer_ordered if final_name(name) == ECOMMERCE_STAR.fact else lambda rows, key: cluster_by_key(rows, [key])
+        staged.append(store.stage(order(df, keys[final_name(name)]), name))
     store.commit(staged, load_id)
     return staged
 
 
-def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the accepted star from its import names (``market_fact$``,
-    ``prod_dimen$``) under final names, and read back rows and key range."""
-    from starload.plans.acceptance import accepted_star
-
+def published_star(spark: SparkSession, source_dir: str) -> tuple[TableStore, dict[str, str], list[Staged]]:
+    """The accepted star published from its import names: store, key of each table, versions."""
     star = accepted_star(spark, source_dir)
     imported = [
         ("cust_dimen", star.dimensions["cust_dimen"]),
         ("orders_dimen", star.dimensions["orders_dimen"]),
         ("prod_dimen$", star.dimensions["prod_dimen"]),
         ("shipping_dimen", star.dimensions["shipping_dimen"]),
-        ("market_fact$", star.fact),
+        ("market_fact$", written(star.fact, "accepted-fact")),
     ]
     keys = {d.name: d.key_column for d in ECOMMERCE_STAR.dimensions} | {ECOMMERCE_STAR.fact: ECOMMERCE_STAR.cluster_key}
     store = TableStore(spark, new_work_dir(spark, "publish_star"))
-    staged = publish_tables(store, imported, keys)
+    return store, keys, publish_tables(store, imported, keys)
+
+
+def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the accepted star from its import names (``market_fact$``,
+    ``prod_dimen$``) under final names, and read back rows and key range."""
+    store, keys, staged = published_star(spark, source_dir)
     frames = []
     for s in staged:
         k = keys[s.table]
@@ -313,10 +324,8 @@ def publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_clustered_fact(
     spark: SparkSession, source_dir: str, store: TableStore, num_files: int | None = None
 ) -> DataFrame:
-    from starload.plans.acceptance import accepted_star
-
-    fact = accepted_star(spark, source_dir).fact
-    staged = store.stage(key_ordered(fact, ECOMMERCE_STAR.cluster_key, fact=True, num_files=num_files), ECOMMERCE_STAR.fact)
+    fact = written(accepted_star(spark, source_dir).fact, "accepted-fact")
+    staged = store.stage(customer_ordered(fact, ECOMMERCE_STAR.cluster_key, num_files), ECOMMERCE_STAR.fact)
     store.commit([staged])
     return store.read(ECOMMERCE_STAR.fact)
 
@@ -355,28 +364,18 @@ def layout_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_space(store: TableStore, tables: list[str]) -> DataFrame:
-    """Rows, data files and bytes per published table, with a total row (null name)."""
-    frames = []
+    """Rows, data files and bytes per published table, with a total row (null
+    name). Files are listed, not read, so those without rows count too."""
+    parts = None
     for t in tables:
-        frames.append(
-            store.read(t)
-            .groupBy(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("size"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(final_name(t)).alias("table_name"), "f", "size", "n")
-        )
-    per_file = frames[0]
-    for f in frames[1:]:
-        per_file = per_file.unionByName(f)
-    return per_file.rollup("table_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("files"),
-        F.sum("size").cast("bigint").alias("bytes"),
-    )
+        name, none = F.lit(final_name(t)).alias("table_name"), F.lit(0).cast("long")
+        files = store.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(store.current_paths(t))
+        rows = store.read(t).agg(name, F.count(F.lit(1)).alias("rows"), none.alias("files"), none.alias("bytes"))
+        space = files.agg(name, none.alias("rows"), F.count("path").alias("files"), F.coalesce(F.sum("length"), none).alias("bytes"))
+        parts = rows.unionByName(space) if parts is None else parts.unionByName(rows).unionByName(space)
+    return parts.rollup("table_name").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("rows", "files", "bytes")])
 
 
 def space_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, files and bytes of the five tables a quarantining load publishes, and their total."""
-    store = TableStore(spark, new_work_dir(spark, "space_report"))
-    raw = _raw_tables(spark, source_dir, ECOMMERCE_STAR)
-    run_load_star_quarantine(spark, raw, store, load_id=source_dir)
-    return table_space(store, list(ECOMMERCE_STAR.table_names))
+    return table_space(quarantined_star(spark, source_dir, "space_report"), list(ECOMMERCE_STAR.table_names))

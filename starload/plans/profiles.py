@@ -11,6 +11,7 @@ from starload.functions.keys import id_shape
 from starload.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from starload.plans import sqlrules
 from starload.plans.keyframes import all_key_columns
+from starload.session import written
 from starload.sources.tables import read_raw, read_raw_star
 from starload.spec import CUST_KEY, ECOMMERCE_STAR
 
@@ -24,34 +25,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, nulls, exact distinct values, and for text
-    columns blanks and character length range. One aggregate per table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"n_{f.name}"), F.count_distinct(c).alias(f"d_{f.name}")]
-        if isinstance(f.dataType, T.StringType):
-            aggs += [
-                F.count_if(F.trim(c) == "").alias(f"b_{f.name}"),
-                F.min(F.length(c)).alias(f"lo_{f.name}"),
-                F.max(F.length(c)).alias(f"hi_{f.name}"),
-            ]
-    one = df.agg(*aggs)
-    entries = []
+    columns blanks and character length range. Each column is read alone and
+    counted per value first, so repeated values are combined before the shuffle."""
+    frames = []
     for f in df.schema.fields:
+        values = df.groupBy(F.col(f.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
         text = isinstance(f.dataType, T.StringType)
-        entries.append(
-            F.struct(
+        rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+        frames.append(
+            values.agg(
                 F.lit(table).alias("table_name"),
                 F.lit(f.name).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"n_{f.name}").alias("null_rows"),
-                F.col(f"d_{f.name}").alias("distinct_values"),
-                (F.col(f"b_{f.name}") if text else F.lit(None).cast("bigint")).alias("blank_rows"),
-                (F.col(f"lo_{f.name}") if text else F.lit(None).cast("int")).alias("min_len"),
-                (F.col(f"hi_{f.name}") if text else F.lit(None).cast("int")).alias("max_len"),
+                rows_where(F.lit(True)).alias("rows"),
+                rows_where(F.col("v").isNull()).alias("null_rows"),
+                F.count("v").alias("distinct_values"),
+                (rows_where(F.trim("v") == "") if text else F.lit(None).cast("bigint")).alias("blank_rows"),
+                (F.min(F.length("v")) if text else F.lit(None).cast("int")).alias("min_len"),
+                (F.max(F.length("v")) if text else F.lit(None).cast("int")).alias("max_len"),
             )
         )
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return _union(frames)
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,13 +68,13 @@ def approx_column_distincts(df: DataFrame, table: str) -> DataFrame:
         for c in df.columns
     ]
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return long.groupBy("column_name").agg(approx_distinct("h").cast("double").alias("distinct_estimate")).select(
+    return long.groupBy("column_name").agg(approx_distinct("h", 0.004).cast("double").alias("distinct_estimate")).select(
         F.lit(table).alias("table_name"), "column_name", "distinct_estimate"
     )
 
 
 def approx_distinct_per_column(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct non-null values of every raw column (HyperLogLog++, ~2% error)."""
+    """Estimated distinct non-null values of every raw column (HyperLogLog++, standard error 0.4%)."""
     raw = read_raw_star(spark, source_dir)
     return _union([approx_column_distincts(raw[t], t) for t in ECOMMERCE_STAR.table_names])
 
@@ -99,13 +92,14 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
     Repeats are rare, so whole rows are not shuffled to find them: a 64-bit
     hash of each row is counted first (8 bytes per row, combined map-side),
-    only rows whose hash occurs twice or more are kept (a semi join with the
-    candidate hashes, broadcast when small), and those few rows are grouped
-    exactly. A hash collision only adds a candidate; the exact grouping
-    decides.
+    the repeated hashes are written, and only rows with such a hash are kept and
+    grouped exactly. Few repeated hashes are broadcast; with many, rows are
+    shuffled by hash. A hash collision only adds a candidate; the exact
+    grouping decides.
     """
     h = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h")
     candidates = df.select(h).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = written(candidates, "repeated-hashes")
     suspects = df.withColumn("_h", h).join(candidates, "_h", "left_semi").drop("_h")
     return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 

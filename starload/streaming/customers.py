@@ -20,7 +20,7 @@ from starload.plans.customers import ATTRIBUTES, KEY, base_customers, keyed_deli
 from starload.session import new_work_dir
 from starload.sources.csv_lines import corrupt_lines, parse_records
 from starload.sources.tables import read_raw
-from starload.streaming.facts import _write_batch_partition, read_stream, table_glob
+from starload.streaming.facts import FILES_PER_TRIGGER, _write_batch_partition, read_stream, table_glob
 
 LATEST = "customer_latest"
 CUSTOMERS = "cust_dimen"
@@ -46,7 +46,7 @@ def run_customer_stream(
     store: TableStore,
     quarantine: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Fold every available delivery file into the published customer dimension, then stop."""
 

@@ -5,9 +5,9 @@ keeps its progress in a checkpoint folder, so after a stop it restarts from
 the last committed micro-batch:
 
 * ``stream_fact_load`` validates each micro-batch against the published,
-  accepted dimensions with the same code as the batch load, and writes the
-  accepted rows and the quarantined rows into a partition named by the batch
-  id. A batch replayed after a failure overwrites its own partition, so no
+  accepted dimensions with the same code as the batch load, and writes all its
+  rows once, accepted and rejected ones apart, into a folder named by the batch
+  id. A batch replayed after a failure overwrites its own folder, so no
   row is lost or written twice.
 * ``stream_constraint_monitor`` and ``stream_daily_load_counts`` are
   stateful streaming aggregations; the state store holds one row per check
@@ -27,14 +27,17 @@ from pyspark.sql import functions as F
 from starload.functions.dates import parse_date
 from starload.functions.keys import KEY_BAD, KEY_NULL
 from starload.operators.publish import TableStore
-from starload.plans.acceptance import REASON, _raw_json, accept_star, fact_status
+from starload.operators.transforms import cluster_by_key
+from starload.plans.acceptance import REASON, ROW_JSON, accepted_dimensions, judged_fact, raw_tables
 from starload.plans.cleaning import _key_state_col, fact_rows
-from starload.plans.loading import _raw_tables, key_ordered
 from starload.session import new_work_dir
 from starload.sources.tables import RAW_SCHEMAS, read_raw
 from starload.spec import ECOMMERCE_STAR, SHIP_KEY, StarSpec
 
 BATCH = "batch_id"
+ACCEPTED = "accepted"
+#: Files a micro-batch takes at most: a backlog is loaded in few, large batches.
+FILES_PER_TRIGGER = 10_000
 
 
 def table_glob(source_dir: str, name: str) -> str:
@@ -43,7 +46,7 @@ def table_glob(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of a raw table's rows from the Parquet files arriving under ``path``."""
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
@@ -76,8 +79,8 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 def publish_dimensions(spark: SparkSession, source_dir: str, store: TableStore, spec: StarSpec = ECOMMERCE_STAR) -> dict[str, DataFrame]:
     """Publish the accepted dimensions and return their key sets, read back."""
-    star = accept_star(_raw_tables(spark, source_dir, spec), spec)
-    staged = [store.stage(key_ordered(star.dimensions[d.name], d.key_column), d.name) for d in spec.dimensions]
+    accepted = accepted_dimensions(raw_tables(spark, source_dir, spec), spec)
+    staged = [store.stage(cluster_by_key(accepted[d.name], [d.key_column]), d.name) for d in spec.dimensions]
     store.commit(staged)
     return {d.name: store.read(d.name).select(F.col(d.key_column).alias("key_value")) for d in spec.dimensions}
 
@@ -89,19 +92,14 @@ def run_fact_stream(
     target: str,
     checkpoint: str,
     spec: StarSpec = ECOMMERCE_STAR,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
-    """Load all fact files available under ``source`` into ``target/fact`` and
-    ``target/quarantine``, then stop. Rerunning continues where it stopped."""
+    """Load all fact files available under ``source`` into ``target``, then stop.
+    Rerunning continues where it stopped. See ``loaded_rows`` and ``quarantined_rows``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        status = fact_status(batch, kept_keys, spec)
-        accepted = status.where(F.col(REASON).isNull()).select(*spec.fact_columns)
-        rejected = status.where(F.col(REASON).isNotNull()).select(
-            F.lit(spec.fact).alias("table_name"), REASON, _raw_json(status, list(spec.fact_columns)).alias("row_json")
-        )
-        _write_batch_partition(accepted, f"{target}/fact", batch_id)
-        _write_batch_partition(rejected, f"{target}/quarantine", batch_id)
+        judged = judged_fact(batch, kept_keys, spec).withColumn(ACCEPTED, F.col(REASON).isNull())
+        judged.write.mode("overwrite").partitionBy(ACCEPTED).parquet(f"{target}/{BATCH}={batch_id}")
 
     q = (
         read_stream(spark, source, spec.fact, files_per_trigger)
@@ -113,18 +111,30 @@ def run_fact_stream(
     q.awaitTermination()
 
 
-FACT_SCHEMA = (
+JUDGED_SCHEMA = (
     "Ord_id INT, Prod_id INT, Ship_id INT, Cust_id INT, Sales DOUBLE, Discount DOUBLE, Order_Quantity BIGINT, "
-    "Profit DOUBLE, Shipping_Cost DOUBLE, Product_Base_Margin DOUBLE, Loaded_At TIMESTAMP_NTZ, batch_id BIGINT"
+    "Profit DOUBLE, Shipping_Cost DOUBLE, Product_Base_Margin DOUBLE, Loaded_At TIMESTAMP_NTZ, "
+    "reason STRING, row_json STRING, batch_id BIGINT, accepted BOOLEAN"
 )
 
 
+def loaded_rows(spark: SparkSession, target: str, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """The fact rows that a stream has accepted so far."""
+    return spark.read.schema(JUDGED_SCHEMA).parquet(target).where(ACCEPTED).select(*spec.fact_columns)
+
+
+def quarantined_rows(spark: SparkSession, target: str, spec: StarSpec = ECOMMERCE_STAR) -> DataFrame:
+    """The rows that a stream has rejected, with reason and original values."""
+    rejected = spark.read.schema(JUDGED_SCHEMA).parquet(target).where(~F.col(ACCEPTED))
+    return rejected.select(F.lit(spec.fact).alias("table_name"), REASON, ROW_JSON)
+
+
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the fact table's files through validation; returns the appended fact table."""
     work = new_work_dir(spark, "stream_fact_load")
     kept = publish_dimensions(spark, source_dir, TableStore(spark, f"{work}/star"))
     run_fact_stream(spark, table_glob(source_dir, "market_fact"), kept, f"{work}/out", f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/out/fact", FACT_SCHEMA)
+    return loaded_rows(spark, f"{work}/out")
 
 
 # ------------------------------------------------------ constraint monitor

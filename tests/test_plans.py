@@ -28,6 +28,18 @@ def test_foreign_key_check_reads_only_keys(spark):
     assert "Sales" not in plan
 
 
+def test_small_orphan_table_is_broadcast_and_large_one_shuffled_plainly(spark):
+    src = f"{data_root()}/sf0.001"
+    assert _plan(clean_market_fact(spark, src)).count("BroadcastHashJoin") == 4
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(clean_market_fact(spark, src))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Written orphan keys on one side, fact rows on the other, nothing between shuffle and join.
+    assert plan.count("SortMergeJoin") == 4 and "Aggregate" not in plan
+
+
 def test_no_python_in_relational_jobs(spark):
     src = f"{data_root()}/sf0.001"
     for df in (clean_market_fact(spark, src), constraint_audit(spark, src)):

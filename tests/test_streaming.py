@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 
 from paths import data_root
 from starload.operators.publish import TableStore
-from starload.plans.acceptance import accept_star
+from starload.plans.acceptance import accept_star, raw_tables
 from starload.plans.cleaning import all_dimension_keys
 from starload.plans.customers import base_customers, upserted_customers
-from starload.plans.loading import _raw_tables
 from starload.sources.tables import read_raw
 from starload.spec import ECOMMERCE_STAR
 from starload.streaming.customers import CUSTOMERS, run_customer_stream
 from starload.streaming.facts import (
-    FACT_SCHEMA,
     _write_batch_partition,
+    loaded_rows,
     publish_dimensions,
     read_batches,
     run_constraint_monitor,
@@ -48,8 +47,8 @@ def test_fact_stream_restart_matches_batch(spark, scratch_dir):
     for f in files[2:]:
         os.link(f"{staging}/{f}", f"{arriving}/{f}")
     run_fact_stream(spark, arriving, kept, out, cp)
-    expected = accept_star(_raw_tables(spark, src, ECOMMERCE_STAR)).fact
-    assert _rows(read_batches(spark, f"{out}/fact", FACT_SCHEMA)) == _rows(expected)
+    expected = accept_star(raw_tables(spark, src, ECOMMERCE_STAR)).fact
+    assert _rows(loaded_rows(spark, out)) == _rows(expected)
 
 
 def test_batch_partition_replay_is_idempotent(spark, scratch_dir):
