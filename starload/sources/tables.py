@@ -47,6 +47,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("file_name", _S), ("line_no", _L), ("line", _S),
         ("received_at", T.TimestampNTZType()),
     ),
+    "customer_retirements": _schema(
+        ("file_name", _S), ("Cust_id", _S), ("received_at", T.TimestampNTZType()),
+    ),
 }
 
 ROW_ID = "_row_id"

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("cust_dimen", "orders_dimen", "prod_dimen", "shipping_dimen", "market_fact", "export_lines")
+TABLES = ("cust_dimen", "orders_dimen", "prod_dimen", "shipping_dimen", "market_fact", "export_lines", "customer_retirements")
 
 
 def duck_rows(source_dir: str, sql: str):
