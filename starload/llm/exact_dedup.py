@@ -14,7 +14,7 @@ independent hash; texts that a digest alone would confuse stay apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.tables import written
@@ -78,6 +78,21 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    dropped = exact_duplicates(docs, keep=keep).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text: the one that ``exact_duplicates`` keeps.
+
+    Rows are told apart by id and text, so a text stays even if its id is null
+    or also names another text. Of rows that repeat both, any one stays.
+    """
+    copies = written(exact_duplicates(docs, keep=keep).where("group_size > 1"), "copies").select("doc_id", "text_sha256", "kept")
+    digest = F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256)
+
+    def rows_in(found: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (digest == found["text_sha256"])
+
+    dropped = copies.where("not kept")
+    repeated = copies.where("kept").groupBy("doc_id", "text_sha256").agg(F.lit(True).alias("kept"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    if repeated.isEmpty():
+        return docs.join(dropped, rows_in(dropped), "left_anti")
+    elsewhere = dropped.unionByName(repeated)
+    one_each = docs.join(repeated, rows_in(repeated), "left_semi").withColumn("text digest", digest).dropDuplicates(["doc_id", "text digest"]).drop("text digest")
+    return docs.join(elsewhere, rows_in(elsewhere), "left_anti").unionByName(one_each)
