@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tables import written
+from starload.llm.tables import broadcast_if_small, written
 
 SAME_TEXT = ["text_sha256", "n_bytes", "second_hash"]
 
@@ -83,14 +83,16 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     Rows are told apart by id and text, so a text stays even if its id is null
     or also names another text. Of rows that repeat both, any one stays.
     """
-    copies = written(exact_duplicates(docs, keep=keep).where("group_size > 1"), "copies").select("doc_id", "text_sha256", "kept")
-    digest = F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256)
+    # With the id beside it, 64 bits tell the texts of a row apart and keep the table narrow.
+    copies = exact_duplicates(docs, keep=keep).where("group_size > 1").select("doc_id", F.xxhash64("text_sha256").alias("digest"), "kept")
+    copies = written(copies, "copies")
+    digest = F.xxhash64(F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256))
 
     def rows_in(found: DataFrame) -> Column:
-        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (digest == found["text_sha256"])
+        return docs["doc_id"].eqNullSafe(found["doc_id"]) & (digest == found["digest"])
 
-    dropped = copies.where("not kept")
-    repeated = copies.where("kept").groupBy("doc_id", "text_sha256").agg(F.lit(True).alias("kept"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    dropped = broadcast_if_small(copies.where("not kept"))
+    repeated = copies.where("kept").groupBy("doc_id", "digest").agg(F.lit(True).alias("kept"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
     if repeated.isEmpty():
         return docs.join(dropped, rows_in(dropped), "left_anti")
     elsewhere = dropped.unionByName(repeated)

@@ -25,7 +25,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_smaller(large: DataFrame, keys: DataFrame, on: str, most_rows: int = 2_000_000) -> DataFrame:
-    """Inner join with a written table of narrow rows. It is broadcast while it
-    has at most ``most_rows`` rows (some 50 MB); beyond that both sides are shuffled."""
-    return large.join(F.broadcast(keys) if keys.count() <= most_rows else keys, on)
+def broadcast_if_small(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """A written table of narrow rows, marked for broadcast while it has at most
+    ``most_rows`` rows (some 100 MB); beyond that Spark shuffles both sides of its join."""
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
+def join_smaller(large: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Inner join that leaves ``large`` in place as long as ``keys`` can be broadcast."""
+    return large.join(broadcast_if_small(keys), on)
