@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.tables import written
+from starload.llm.tables import join_smaller, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Blocks whose running totals are summed together, so that no task orders all blocks of a source.
@@ -194,9 +194,9 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
     """The mixture itself: the rows of ``docs``, repeated as often as the mix
     takes them, each shard's documents together and in random order."""
-    repeats = mix_sources(docs, seed=seed, **mix).select("doc_id", F.posexplode("shards").alias("repeat_no", "shard_no"))
+    repeats = written(mix_sources(docs, seed=seed, **mix).select("doc_id", F.posexplode("shards").alias("repeat_no", "shard_no")), "repeats")
     return (
-        docs.join(repeats, "doc_id")
+        join_smaller(docs, repeats, "doc_id")
         .repartition("shard_no")
         .sortWithinPartitions("shard_no", F.xxhash64(F.lit(seed), "doc_id", "repeat_no"))
         .select(docs.columns)
