@@ -1,14 +1,18 @@
 """Main text of web pages by wrapper induction over each host.
 
 Pages of a host come from the same templates. Each page becomes a small tree of
-its block elements in which like siblings share a slot. The trees of a host are
-aligned by simple tree matching, level by level, and merged into one wrapper.
-A slot of the wrapper whose text never changes belongs to the template, slots
-that vary hold content. The wrapper also tells where the content is: from the
-top, it follows the container that holds most of the text.
-
-Wrappers are merged within tasks first, then over salted groups, then by host,
-so a host with a third of all pages sends a few small trees and no page.
+its block elements in which siblings of the same tag and class share a slot. The
+trees of a host are merged into one wrapper. A slot whose text recurs unchanged on
+at least half of the host's distinct pages belongs to the template; the others hold
+content. The wrapper also tells where the content is: from the top, it follows the
+container beside which no other content stands, down to the article.
+
+Class names such as "sidebar" are a hint only: an element that holds most of a
+page's article is never left out for its name.
+
+Trees are merged within tasks first, then over salted groups, then by host. They
+have a slot for each path of tags and classes, however many pages there are, and
+only the rule that follows from a wrapper is sent to the pages.
 """
 
 from __future__ import annotations
@@ -16,7 +20,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -39,13 +46,15 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: A slot counts as template text once this many pages agree on it.
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Hosts with fewer distinct pages do not tell template text from content.
 LEAST_PAGES = 5
 
 
 def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks in page order, each with the path of its block element.
-    Noise elements are left out; unclosed elements end with their parent."""
+    """Text blocks in page order, each with the path of its block element. A label is
+    the tag and first class word, with "?" at the end if a name hints at noise.
+    Elements with a noise tag are left out; unclosed elements end with their parent."""
     blocks: list[tuple[tuple[str, ...], str]] = []
     path: list[tuple[str, str]] = []  # open block elements: tag, label
     noise: int | None = None  # depth of the outermost open noise element
@@ -80,8 +89,9 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
                 path.pop()
             names = _names(token[4])
             inside_article = any(t == "article" for t, _ in path)
-            path.append((tag, ".".join([tag, *names[:1]])))
-            if noise is None and (tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main") or tag == "header" and not inside_article):
+            hint = "?" if tag not in ("html", "body", "article", "main") and not NOISE_NAMES.isdisjoint(names) else ""
+            path.append((tag, ".".join([tag, *_class_word(token[4])]) + hint))
+            if noise is None and (tag in NOISE_TAGS or tag == "header" and not inside_article):
                 noise = len(path)
         if noise is not None and len(path) < noise:
             noise = None
@@ -98,116 +108,132 @@ def _names(attributes: str | None) -> list[str]:
     return [w for m in _NAME.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w]
 
 
-# A wrapper node is [label, smallest text hash, largest text hash, characters, pages, children].
+def _class_word(attributes: str | None) -> list[str]:
+    """The first word of the class that has no digits, as those often number the page or its parts."""
+    found = _CLASS.search(attributes) if attributes else None
+    return [w for w in re.split(r"[\s_-]+", (found[1] or found[2] or found[3] or "").lower()) if w and not re.search(r"\d", w)][:1] if found else []
+
+
+# A wrapper node is [smallest text hash, largest text hash, characters, pages with text, children by label].
+# The root counts all pages.
 
 
 def page_tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    root = ["", None, None, 0, 1, []]
+    root = [None, None, 0, 1, {}]
     for path, text in blocks:
         node = root
         for label in path:
-            child = next((c for c in node[5] if c[0] == label), None)
-            if child is None:
-                child = [label, None, None, 0, 1, []]
-                node[5].append(child)
-            node = child
+            node = node[4].setdefault(label, [None, None, 0, 0, {}])
         mark = crc32(text.encode("utf-8", "surrogatepass"))
-        node[1] = mark if node[1] is None else min(node[1], mark)
-        node[2] = mark if node[2] is None else max(node[2], mark)
-        node[3] += len(text)
+        node[0] = mark if node[0] is None else min(node[0], mark)
+        node[1] = mark if node[1] is None else max(node[1], mark)
+        node[2] += len(text)
+        node[3] = 1
     return root
 
 
-def _alignment(a: list, b: list) -> tuple[int, list[tuple[int | None, int | None]]]:
-    """Simple tree matching of two sibling lists: matched nodes, and the pairs in order."""
-    if [x[0] for x in a] == [x[0] for x in b]:
-        return len(a), [(i, i) for i in range(len(a))]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            both = best[i][j] + 1 + _alignment(x[5], y[5])[0] if x[0] == y[0] else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], both)
-    pairs, i, j = [], len(a), len(b)
-    while i or j:
-        if i and best[i][j] == best[i - 1][j]:
-            i -= 1
-            pairs.append((i, None))
-        elif j and best[i][j] == best[i][j - 1]:
-            j -= 1
-            pairs.append((None, j))
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return best[-1][-1], pairs[::-1]
-
-
 def merge_trees(a: list, b: list) -> list:
-    """One wrapper for two page trees or wrappers with the same root label."""
-    marks = [[m for m in (a[k], b[k]) if m is not None] for k in (1, 2)]
-    children = [merge_trees(a[5][i], b[5][j]) if i is not None and j is not None else (a[5][i] if j is None else b[5][j]) for i, j in _alignment(a[5], b[5])[1]]
-    return [a[0], min(marks[0], default=None), max(marks[1], default=None), a[3] + b[3], a[4] + b[4], children]
+    """One wrapper for two page trees or wrappers."""
+    low, high = ([m for m in (a[k], b[k]) if m is not None] for k in (0, 1))
+    children = a[4] | {label: merge_trees(a[4][label], child) if label in a[4] else child for label, child in b[4].items()}
+    return [min(low, default=None), max(high, default=None), a[2] + b[2], a[3] + b[3], children]
 
 
 def _characters(node: list) -> int:
-    return node[3] + sum(map(_characters, node[5]))
+    return node[2] + sum(map(_characters, node[4].values()))
+
+
+def _is_article(label: str) -> bool:
+    return label.split(".")[0] in ("article", "main")
+
+
+def _holds_article(label: str, node: list) -> bool:
+    return _is_article(label) or any(_holds_article(*child) for child in node[4].items())
 
 
 def content_rule(wrapper: list) -> tuple[tuple[str, ...], set[tuple[str, ...]]]:
     """The path of the content's container, and the slots that hold template text."""
-    root, node = [], wrapper
-    while node[5]:
-        child = max(node[5], key=_characters)
-        if child[0].split(".")[0] not in CONTAINERS or _characters(child) * 2 <= _characters(node):
+    pages = wrapper[3]
+
+    def is_template(label: str, node: list) -> bool:
+        return node[0] == node[1] and pages >= LEAST_PAGES and node[3] * 2 >= pages and label.split(".")[0] not in HEADINGS
+
+    def has_content(label: str, node: list, varying: bool) -> bool:
+        """Text that is no template's, and if ``varying`` differs between pages."""
+        own = node[0] is not None and (node[0] != node[1] if varying else not is_template(label, node))
+        return own or any(has_content(*child, varying) for child in node[4].items() if not child[0].endswith("?"))
+
+    root, node, label = [], wrapper, ""
+    while node[4] and not _is_article(label):
+        label, child = max(node[4].items(), key=lambda c: (_characters(c[1]), c[0]))
+        beside = [c for c in node[4].items() if c[0] != label and not c[0].endswith("?")]
+        sure = _holds_article(label, child)
+        if label.split(".")[0].rstrip("?") not in CONTAINERS or node[0] is not None and node[0] != node[1] or any(has_content(*c, sure) for c in beside):
             break
-        root.append(child[0])
+        root.append(label)
         node = child
-    constant: set[tuple[str, ...]] = set()
-    varies = False
+    template: set[tuple[str, ...]] = set()
 
     def visit(at: list, path: tuple[str, ...]) -> None:
-        nonlocal varies
-        if at[1] is not None and at[1] != at[2]:
-            varies = True
-        elif at[1] is not None and at[4] >= LEAST_PAGES and at[0].split(".")[0] not in HEADINGS:
-            constant.add(path)
-        for child in at[5]:
-            visit(child, (*path, child[0]))
+        for name, child in at[4].items():
+            if child[0] is not None and is_template(name, child):
+                template.add((*path, name))
+            visit(child, (*path, name))
 
     visit(node, tuple(root))
-    return tuple(root), constant if varies else set()
+    return tuple(root), template
 
 
 def main_text(page: str | None, rule: tuple[tuple[str, ...], set[tuple[str, ...]]]) -> str:
-    root, constant = rule
+    root, template = rule
     blocks = page_blocks(page)
-    inside = [(path, text) for path, text in blocks if path[: len(root)] == root]
-    return "\n".join(text for path, text in inside or blocks if path not in constant)
+    blocks = [b for b in blocks if b[0][: len(root)] == root] or blocks
+    blocks = [b for b in blocks if b[0] not in template]
+    article = [b for b in blocks if any(map(_is_article, b[0]))] or blocks
+    held: Counter[tuple[str, ...]] = Counter()
+    for path, text in article:
+        held.update({path[: i + 1]: len(text) for i, label in enumerate(path) if label.endswith("?")})
+    most = sum(len(text) for _, text in article) / 2
+    return "\n".join(text for path, text in blocks if all(held[path[: i + 1]] > most for i, label in enumerate(path) if label.endswith("?")))
+
+
+def _merged(trees: Iterable[str]) -> list:
+    return reduce(merge_trees, map(json.loads, trees))
 
 
 def _merge_wrappers(group: pd.DataFrame) -> pd.DataFrame:
-    merged = None
-    for text in sorted(group["wrapper"]):
-        merged = json.loads(text) if merged is None else merge_trees(merged, json.loads(text))
-    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(merged)]})
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "wrapper": [json.dumps(_merged(sorted(group["wrapper"])))]})
+
 
+def _rule_of_host(group: pd.DataFrame) -> pd.DataFrame:
+    root, template = content_rule(_merged(sorted(group["wrapper"])))
+    return pd.DataFrame({"host": [group["host"].iloc[0]], "rule": [json.dumps([root, sorted(template)])]})
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` from all pages (``host, html``)."""
 
-    def induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def induce_rules(pages: DataFrame) -> DataFrame:
+    """``host, rule`` from all pages (``host, html``). Pages of a host with the same text count once."""
+
+    def trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks = [page_blocks(page) for page in batch["html"]]
+            texts = ["\n".join(text for _, text in b).encode("utf-8", "surrogatepass") for b in blocks]
+            yield pd.DataFrame({"host": batch["host"], "text_key": [blake2b(t, digest_size=16).digest() for t in texts], "wrapper": [json.dumps(page_tree(b)) for b in blocks]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, list] = {}
         for batch in batches:
-            for host, page in zip(batch["host"], batch["html"], strict=True):
-                tree = page_tree(page_blocks(page))
+            for host, text in zip(batch["host"], batch["wrapper"], strict=True):
+                tree = json.loads(text)
                 wrappers[host] = merge_trees(wrappers[host], tree) if host in wrappers else tree
             if len(wrappers) > 50_000:
                 yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]})
                 wrappers = {}
         yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
 
-    parts = pages.mapInPandas(induce, "host string, wrapper string").withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(256)))
+    distinct = pages.mapInPandas(trees, "host string, text_key binary, wrapper string").groupBy("host", "text_key").agg(F.min("wrapper").alias("wrapper"))
+    parts = distinct.select("host", "wrapper").mapInPandas(merge, "host string, wrapper string").withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(256)))
     salted = parts.groupBy("host", "salt").applyInPandas(_merge_wrappers, "host string, wrapper string")
-    return salted.groupBy("host").applyInPandas(_merge_wrappers, "host string, wrapper string")
+    return salted.groupBy("host").applyInPandas(_rule_of_host, "host string, rule string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -217,23 +243,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     adverts, forms, scripts, styles and comments: character references decoded,
     white space inside a block as one space, blocks joined by line ends. It is
     empty for a null or empty page. ``n_chars`` counts its code points. Pages without a
-    host share a wrapper. Repeated rows are each returned. Only ``page_id``, ``url`` and ``html`` are read.
+    host share a rule. Repeated rows are each returned. Only ``page_id``, ``url`` and ``html`` are read.
     """
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1)
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = written(induce_wrappers(pages.select("host", "html")), "page-wrappers")
+    host_rules = written(induce_rules(pages.select("host", "html")), "page-rules")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rules: dict[str, tuple] = {}
         for batch in batches:
             texts = []
-            for page, wrapper in zip(batch["html"], batch["wrapper"], strict=True):
-                if wrapper not in rules:
+            for page, text in zip(batch["html"], batch["rule"], strict=True):
+                if text not in rules:
                     if len(rules) > 10_000:
                         rules.clear()
-                    rules[wrapper] = content_rule(json.loads(wrapper))
-                texts.append(main_text(page, rules[wrapper]))
+                    root, template = json.loads(text)
+                    rules[text] = tuple(root), set(map(tuple, template))
+                texts.append(main_text(page, rules[text]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(wrappers, "host").select("page_id", "url", "html", "wrapper").mapInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long")
+    return pages.join(host_rules, "host").select("page_id", "url", "html", "rule").mapInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long")
