@@ -25,6 +25,8 @@ class Template:
     label: str
     words: str
     key_phrase: str
+    #: The words after the template name the licence's version, which the label then ends with.
+    versioned: bool = False
 
 
 #: Phrases that must stand word for word; every place is counted.
@@ -40,6 +42,8 @@ NOTICES = (
     Template("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     Template("gpl-2", "under the terms of the gnu general public license version 2", "gnu general public license version 2"),
     Template("gpl-3", "under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl", "under the terms of the gnu general public license as published by the free software foundation", "gnu general public license as published by", versioned=True),
+    Template("agpl", "under the terms of the gnu affero general public license as published by the free software foundation", "gnu affero general public license as published by", versioned=True),
     Template("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Template("agpl-3", "under the gnu affero general public license version 3", "gnu affero general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
@@ -60,6 +64,18 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
+def notice_label(template: Template, words: list[bytes], start: int) -> str:
+    """The label of a notice that starts at a word, with the version if one is named
+    right after it, as in "either version 2 of the License"."""
+    if template.versioned:
+        end = start + len(template.words.split())
+        after = words[end : end + 8]
+        version = next((b for a, b in zip(after, after[1:], strict=False) if a == b"version" and b.isdigit()), None)
+        if version:
+            return f"{template.label}-{version.decode()}"
+    return template.label
+
+
 def document_frequencies(docs: DataFrame, vocabulary: frozenset[bytes]) -> tuple[int, dict[bytes, int]]:
     """Number of documents, and of those that hold each word of a small vocabulary."""
 
@@ -129,7 +145,7 @@ def scan_licences(docs: DataFrame, agreement: float = 0.6, anchors: int = 2) ->
                 base = {PHRASES[no].label for no, _ in exact}
                 places = [start for _, start in exact]
                 score = 1.0 if exact else max((share for _, _, share in near), default=0.0)
-                labels = base | {NOTICES[no].label for no, _, _ in near}
+                labels = base | {notice_label(NOTICES[no], words, start) for no, start, _ in near}
                 rows.append((len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), score))
             out = pd.DataFrame(rows, columns=["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
             out["first_word"] = out["first_word"].astype("Int64")
