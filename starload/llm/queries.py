@@ -17,6 +17,7 @@ from starload.llm.packing import pack_documents
 from starload.llm.page_text import extract_main_text
 from starload.llm.quality import score_quality
 from starload.llm.tables import source_table
+from starload.llm.token_alignment import align_tokenizers
 from starload.llm.toxicity import score_toxicity
 from starload.llm.vector_search import top_k_by_inner_product
 
@@ -72,3 +73,10 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     mixed = mix_sources(source_table(spark, source_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document. Their files
+    come from the folder that the environment variable TOKENIZER_DIR names."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(source_table(spark, source_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
