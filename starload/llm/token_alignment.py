@@ -184,7 +184,7 @@ def _look_up(shared):
     return add
 
 
-def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_model_path: str, most_bytes: int = 16_000_000, most_pairs: int = 4_000_000) -> DataFrame:
+def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_model_path: str, most_bytes: int = 4_000_000, most_pairs: int = 4_000_000) -> DataFrame:
     """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best,
     count_sum, groups_sha256``.
 
