@@ -9,9 +9,11 @@ immutable version folders plus small manifest files::
 A version folder is written in full (Spark's job commit makes its files
 visible at once) before any manifest names it; a manifest is itself a tiny
 Spark write, visible only once committed. A manifest either replaces the table
-or adds one folder to it. Readers take the newest replacement and everything
-added since, so they never see a partial version, and appends made at the same
-time all count.
+or adds one folder to it, and an added folder may take the place of named others.
+Readers take the newest replacement and everything added since, less what was
+replaced by name, so they never see a partial version, and appends made at the same
+time all count. Manifests hold the columns of their folder, so a table whose parts
+differ is read with the columns of all.
 Swapping several tables is a sequence of such single-table switches, made in
 the order the caller gives (dimensions first, fact last).
 
@@ -21,6 +23,7 @@ storage Spark can write: HDFS, an object store or a shared disk.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -28,8 +31,9 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = "seq STRING, version STRING, load_id STRING, table_name STRING, adds BOOLEAN"
+MANIFEST_SCHEMA = "seq STRING, version STRING, load_id STRING, table_name STRING, adds BOOLEAN, replaces STRING, columns STRING"
 
 
 def final_name(name: str) -> str:
@@ -41,6 +45,7 @@ def final_name(name: str) -> str:
 class Staged:
     table: str
     version: str
+    columns: str = ""
 
 
 class TableStore:
@@ -61,14 +66,15 @@ class TableStore:
         table = final_name(table)
         version = version or uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(self.version_path(table, version))
-        return Staged(table, version)
+        return Staged(table, version, df.schema.json())
 
-    def commit(self, staged: list[Staged], load_id: str = "", adds: bool = False) -> None:
+    def commit(self, staged: list[Staged], load_id: str = "", adds: bool = False, replaces: str = "") -> None:
         """Make staged versions current, one table after another, in list order.
-        With ``adds`` they join the table's current rows instead of replacing them."""
+        With ``adds`` they join the table's current rows instead of replacing them all;
+        only the parts in ``replaces`` (comma-separated) make room."""
         for s in staged:
             seq = f"{time.time_ns():020d}"
-            row = [(seq, s.version, load_id, s.table, adds)]
+            row = [(seq, s.version, load_id, s.table, adds, replaces, s.columns)]
             (
                 self.spark.createDataFrame(row, MANIFEST_SCHEMA)
                 .coalesce(1)
@@ -77,8 +83,8 @@ class TableStore:
             )
 
     def current(self, table: str) -> dict | None:
-        """What makes up ``table`` now: its parts (``version``, comma-separated)
-        and the ``load_ids`` that wrote them, or None."""
+        """What makes up ``table`` now: its parts (``version``, comma-separated), their
+        ``columns``, and the ``load_ids`` written since it was last replaced as a whole; or None."""
         return self._newest(self._manifest_glob(final_name(table))).get(final_name(table))
 
     def all_current(self) -> dict[str, dict]:
@@ -86,8 +92,8 @@ class TableStore:
         return self._newest(f"{self.root}/*/_manifest/*")
 
     def _newest(self, manifests: str) -> dict[str, dict]:
-        """Replaced versions are left behind by the aggregate; one row per table is collected."""
-        entry, adds = F.struct("seq", "version", "load_id"), F.coalesce("adds", F.lit(False))
+        """Wholly replaced versions are left behind by the aggregate; one row per table is collected."""
+        entry, adds = F.struct("seq", "version", "load_id", "replaces", "columns"), F.coalesce("adds", F.lit(False))
         try:
             rows = (
                 self.spark.read.schema(MANIFEST_SCHEMA)
@@ -97,12 +103,20 @@ class TableStore:
                 .select("table_name", "base", F.filter("added", lambda a: F.col("base").isNull() | (a["seq"] > F.col("base.seq"))).alias("added"))
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         found = {}
         for r in rows:
-            parts = ([r["base"]] if r["base"] else []) + sorted(r["added"])
-            found[r["table_name"]] = {"version": ",".join(p["version"] for p in parts), "load_ids": [p["load_id"] for p in parts]}
+            entries = ([r["base"]] if r["base"] else []) + sorted(r["added"])
+            replaced = {v for e in entries for v in (e["replaces"] or "").split(",")}
+            parts = [e for e in entries if e["version"] not in replaced]
+            found[r["table_name"]] = {
+                "version": ",".join(p["version"] for p in parts),
+                "load_ids": [e["load_id"] for e in entries],
+                "columns": [p["columns"] for p in parts],
+            }
         return found
 
     def exists(self, table: str) -> bool:
@@ -112,15 +126,24 @@ class TableStore:
         """Folders of a comma-separated list of parts."""
         return [self.version_path(final_name(table), v) for v in versions.split(",")]
 
-    def current_paths(self, table: str) -> list[str]:
-        cur = self.current(table)
-        if cur is None:
+    def _published(self, table: str) -> dict:
+        current = self.current(table)
+        if current is None:
             raise LookupError(f"table {final_name(table)} is not published under {self.root}")
-        return self.version_paths(table, cur["version"])
+        return current
+
+    def current_paths(self, table: str) -> list[str]:
+        return self.version_paths(table, self._published(table)["version"])
 
     def read(self, table: str) -> DataFrame:
-        """The current version of a published table (all of its parts)."""
-        return self.spark.read.parquet(*self.current_paths(table))
+        """The current version of a published table: the rows and columns of all of its
+        parts. A column that a part lacks is null there."""
+        current, fields = self._published(table), {}
+        for columns in current["columns"]:
+            for field in T.StructType.fromJson(json.loads(columns)) if columns else []:
+                fields.setdefault(field.name, T.StructField(field.name, field.dataType))
+        reader = self.spark.read
+        return (reader.schema(T.StructType(list(fields.values()))) if fields else reader).parquet(*self.version_paths(table, current["version"]))
 
     def append(self, df: DataFrame, table: str, load_id: str = "") -> Staged:
         """Add ``df`` as a new part of ``table``; its other parts are neither read nor rewritten."""

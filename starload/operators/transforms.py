@@ -47,3 +47,20 @@ def cluster_by_key(df: DataFrame, keys: list[str], tie_breakers: list[Column] |
     range_cols = [F.col(k) for k in keys] + (tie_breakers or [])
     parts = df.repartitionByRange(num_files, *range_cols) if num_files else df.repartitionByRange(*range_cols)
     return parts.sortWithinPartitions(*range_cols)
+
+
+def interleaved_ranks(df: DataFrame, keys: list[str], bits: int = 6) -> Column:
+    """A number that puts rows close to each other which are close in all of ``keys``.
+
+    Each key is ranked by ``2 ** bits`` quantiles; the bits of the ranks are interleaved,
+    so the number runs along a space-filling curve (Z-order). Integer keys; nulls rank first."""
+    steps = F.array(*[F.lit(i / 2**bits) for i in range(1, 2**bits)])
+    edges = df.agg(*[F.percentile_approx(k, steps).alias(k) for k in keys]).first()
+    place = F.lit(0).cast("long")
+    for n, key in enumerate(keys):
+        value = F.col(key)
+        passed = F.filter(F.lit(sorted(set(edges[key] or []))).cast("array<long>"), lambda end: end < value)
+        rank = F.when(value.isNull(), 0).otherwise(F.size(passed)).cast("long")
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(keys) + n)
+    return place

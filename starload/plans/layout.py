@@ -1,4 +1,5 @@
-"""Key ranges of the stored row groups, to see how much a key filter can skip."""
+"""How much of the stored tables a key filter can skip: the key ranges of their row
+groups, and a copy of the fact table laid out for searches by several keys."""
 
 from __future__ import annotations
 
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.publish import TableStore
-from starload.plans.loading import published_star
+from starload.operators.transforms import interleaved_ranks
+from starload.plans.loading import ROWS_PER_FILE, published_star, write_clustered_fact
+from starload.session import new_work_dir
 
 RANGES = "table_name string, file_path string, row_group int, rows long, min_key int, max_key int"
 
@@ -44,3 +47,30 @@ def dimension_key_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
         part = row_group_ranges(store, s.table, keys[s.table])
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ------------------------------------------------------ search by several keys
+
+SEARCH_KEYS = ["Cust_id", "Ord_id", "Prod_id"]
+BY_SEVERAL_KEYS = "market_fact_by_keys"
+
+
+def write_multi_key_copy(store: TableStore, fact: DataFrame, files: int | None = None) -> DataFrame:
+    """Publish a second copy of ``fact`` (a stored table) whose files each hold a narrow
+    range of every search key, and read it back with each row's file.
+
+    Rows are range-partitioned along a space-filling curve over the keys' ranks; the keys
+    themselves break ties, so a customer with many rows spreads over files by order."""
+    files = files or max(72, -(-fact.count() // ROWS_PER_FILE))
+    curve = fact.withColumn("place on curve", interleaved_ranks(fact, SEARCH_KEYS))
+    order = ["place on curve", *SEARCH_KEYS, "Ship_id", "Loaded_At"]
+    laid_out = curve.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("place on curve")
+    store.commit([store.stage(laid_out, BY_SEVERAL_KEYS)])
+    return store.read(BY_SEVERAL_KEYS).select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
+def multi_key_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The accepted fact rows in a copy laid out for searches by customer, order or product,
+    beside the table clustered by customer."""
+    store = TableStore(spark, new_work_dir(spark, "multi_key_layout"))
+    return write_multi_key_copy(store, write_clustered_fact(spark, source_dir, store))

@@ -64,8 +64,8 @@ def replay_fact_quarantine(store: TableStore, spec: StarSpec = ECOMMERCE_STAR) -
 
     Rows that pass are appended to the fact table, the others stay in the
     quarantine with their present reason. Returns the appended rows. The append
-    is named after the quarantine version it empties, so a replay that stopped
-    before the quarantine was switched doesn't append twice.
+    is named after the quarantine parts it empties, so a replay that stopped
+    before the quarantine was switched doesn't append twice. Rows quarantined meanwhile stay.
     """
     quarantine = store.current(QUARANTINE)["version"]
     held = store.spark.read.parquet(*store.version_paths(QUARANTINE, quarantine))
@@ -77,7 +77,7 @@ def replay_fact_quarantine(store: TableStore, spec: StarSpec = ECOMMERCE_STAR) -
     if load_id not in store.current(spec.fact)["load_ids"]:
         store.append(passed, spec.fact, load_id)
     failed = judged.where(F.col(REASON).isNotNull()).select(F.lit(spec.fact).alias("table_name"), REASON, ROW_JSON)
-    store.commit([store.stage(held.where(~ours).unionByName(failed), QUARANTINE)])
+    store.commit([store.stage(held.where(~ours).unionByName(failed), QUARANTINE)], load_id, adds=True, replaces=quarantine)
     return passed
 
 

@@ -12,6 +12,7 @@ from starload.plans.customers import base_customers, upserted_customers
 from starload.sources.tables import read_raw
 from starload.spec import ECOMMERCE_STAR
 from starload.streaming.customers import CUSTOMERS, run_customer_stream
+from starload.streaming.held import complete_fact, remaining_quarantine, run_delivery_stream, settle_held_rows, stream_held_orphans
 from starload.streaming.facts import (
     _write_batch_partition,
     loaded_rows,
@@ -83,3 +84,25 @@ def test_customer_stream_any_arrival_order(spark, scratch_dir):
         os.link(f"{scratch_dir}/all/{f}", f"{arriving}/{f}")
         run_customer_stream(spark, arriving, base, store, f"{scratch_dir}/q", f"{scratch_dir}/cp")
     assert _rows(store.read(CUSTOMERS)) == _rows(upserted_customers(spark, src))
+
+
+def test_held_rows_do_not_depend_on_order_or_restarts(spark, scratch_dir):
+    src = f"{data_root()}/sf0.001"
+    parts = {t: _split_files(read_raw(spark, src, t), f"{scratch_dir}/{t}", 3) for t in ("market_fact", "export_lines")}
+    store = TableStore(spark, f"{scratch_dir}/star")
+    kept = publish_dimensions(spark, src, store)
+    facts, delivered = f"{scratch_dir}/facts", f"{scratch_dir}/delivered"
+    # The last deliveries come first, and fates are settled before everything has arrived.
+    for step in ([("export_lines", 2), ("market_fact", 0)], [("market_fact", 2), ("market_fact", 1)], [("export_lines", 0), ("export_lines", 1)]):
+        for table, i in step:
+            os.makedirs(f"{scratch_dir}/arriving-{table}", exist_ok=True)
+            os.link(f"{scratch_dir}/{table}/{parts[table][i]}", f"{scratch_dir}/arriving-{table}/{parts[table][i]}")
+        run_fact_stream(spark, f"{scratch_dir}/arriving-market_fact", kept, facts, f"{scratch_dir}/facts-checkpoint", files_per_trigger=1)
+        run_delivery_stream(spark, f"{scratch_dir}/arriving-export_lines", delivered, f"{scratch_dir}/delivered-checkpoint")
+        held = settle_held_rows(facts, delivered, kept, store)
+    assert _rows(held.where("status is not null").drop("row_json")) == _rows(stream_held_orphans(spark, src))
+    published = held.where("status = 'published'").count()
+    assert published and complete_fact(spark, facts, store).count() == loaded_rows(spark, facts).count() + published
+    rest = remaining_quarantine(spark, facts, store)
+    assert complete_fact(spark, facts, store).count() + rest.count() == read_raw(spark, src, "market_fact").count()
+    assert rest.where("reason = 'waited_too_long:Cust_id'").count() == held.where("status = 'expired'").count() > 0

@@ -36,7 +36,26 @@ def test_late_fact_files_are_loaded_once_and_replayed(spark, scratch_dir):
         passed = replay_fact_quarantine(store).count()
         assert passed > 0 and store.read(QUARANTINE).count() == held - passed
         assert replay_fact_quarantine(store).count() == 0
+        # A load without new files after a replay adds nothing.
+        rows = store.read("market_fact").count(), store.read(QUARANTINE).count()
+        assert load_new_fact_files(store, f"{scratch_dir}/in") == 2
+        assert (store.read("market_fact").count(), store.read(QUARANTINE).count()) == rows
 
     ranges = row_group_ranges(store, "cust_dimen", "Cust_id").collect()
     customers = store.read("cust_dimen").agg(F.count("*"), F.min("Cust_id"), F.max("Cust_id")).first()
     assert (sum(r.rows for r in ranges), min(r.min_key for r in ranges if r.rows), max(r.max_key for r in ranges if r.rows)) == tuple(customers)
+
+
+def test_parts_keep_their_columns_and_replacements_keep_later_appends(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    rows = lambda a, schema: spark.createDataFrame(a, schema)
+    store.commit([store.stage(rows([(1, "x")], "a int, b string"), "t")], "first")
+    store.append(rows([(2, "y", 7)], "a int, b string, load_no int"), "t", "second")
+    assert {tuple(r) for r in store.read("t").collect()} == {(1, "x", None), (2, "y", 7)}
+    read = store.current("t")["version"]
+    store.append(rows([(3, "z", 8)], "a int, b string, load_no int"), "t", "third")  # while the table is being rewritten
+    store.commit([store.stage(rows([(9, "w")], "a int, b string"), "t")], "rewrite", adds=True, replaces=read)
+    assert {tuple(r) for r in store.read("t").collect()} == {(3, "z", 8), (9, "w", None)}
+    assert store.current("t")["load_ids"] == ["first", "second", "third", "rewrite"]
+    store.commit([store.stage(rows([(0,)], "a int"), "t")])
+    assert [tuple(r) for r in store.read("t").collect()] == [(0,)] and not store.exists("other")
