@@ -31,6 +31,6 @@ def broadcast_if_small(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame
     return F.broadcast(keys) if keys.count() <= most_rows else keys
 
 
-def join_smaller(large: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+def join_smaller(large: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Inner join that leaves ``large`` in place as long as ``keys`` can be broadcast."""
     return large.join(broadcast_if_small(keys), on)

@@ -25,6 +25,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starload.llm.training_rows import held_out, training_documents
 
@@ -272,12 +273,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, m
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more."""
+    """``docs`` without the documents that score ``threshold`` or more.
+
+    Only the text is sent to Python. Null texts count as empty and stay; each row is judged
+    by its own text, whatever its id."""
     shared = docs.sparkSession.sparkContext.broadcast(train_toxicity_model(docs, labels))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def harmless(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        for batch in batches:
-            yield batch[[model.score(t) < threshold for t in batch["text"]]]
+        for batch in texts:
+            yield pd.Series([model.score(t) < threshold for t in batch], dtype=bool)
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.where(F.pandas_udf(harmless, "boolean")(F.col("text")))
