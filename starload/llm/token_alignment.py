@@ -68,9 +68,15 @@ class TokenizerPair:
         spaced = " " + text
         return _CUT.split(spaced) if self.cuts else [spaced]
 
-    def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
-        return a, self.b.encode([p[1:] for p in parts], num_threads=1)  # B adds the space itself
+    def encode(self, parts: list[str], at_once: int = 20_000) -> tuple[pa.ListArray, pa.ListArray]:
+        """The ids of each part by both tokenizers, few parts at a time: their Python objects
+        take many times the room of the arrays."""
+        kind, a, b = pa.list_(pa.int32()), [], []
+        for start in range(0, len(parts), at_once):
+            some = parts[start : start + at_once]
+            a.append(pa.array([e.ids for e in self.a.encode_batch_fast(some, add_special_tokens=False)], kind))
+            b.append(pa.array(self.b.encode([p[1:] for p in some], num_threads=1), kind))  # B adds the space itself
+        return pa.concat_arrays(a or [pa.array([], kind)]), pa.concat_arrays(b or [pa.array([], kind)])
 
 
 def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -98,7 +104,7 @@ def _token_ends(tokens: pa.ListArray, spelled: pa.Array, side: str) -> pa.Table:
 def align_parts(pair: TokenizerPair, parts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     """For each text part: whether both tokenizers give back its bytes (``same``), its
     numbers of tokens, groups and links, its groups as text, and its links ``a << 32 | b``."""
-    a, b = (pa.array(ids, pa.list_(pa.int32())) for ids in pair.encode(parts.to_pylist()))
+    a, b = pair.encode(parts.to_pylist())
     wanted, same = pc.cast(parts, pa.binary()), np.ones(len(parts), dtype=bool)
     for tokens, spelled in ((a, pair.a_bytes), (b, pair.b_bytes)):
         lengths = tokens.value_lengths().to_numpy(zero_copy_only=False)
