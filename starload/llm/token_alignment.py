@@ -190,7 +190,7 @@ def _look_up(shared):
     return add
 
 
-def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_model_path: str, most_bytes: int = 4_000_000, most_pairs: int = 4_000_000) -> DataFrame:
+def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_model_path: str, most_bytes: int = 2_000_000, most_pairs: int = 4_000_000) -> DataFrame:
     """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best,
     count_sum, groups_sha256``.
 
@@ -216,6 +216,7 @@ def align_tokenizers(docs: DataFrame, byte_level_path: str, piece_model_path: st
         for batch in batches:
             for chunk in _chunks(batch, most_bytes):
                 yield align_texts(pair, chunk["doc_id"], chunk["text"].to_pylist())
+                pa.default_memory_pool().release_unused()  # workers live on and would keep it
 
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(align, _ALIGNED), "aligned-tokens")
     counts = written(rows.select("pairs", "times").mapInArrow(_count_links, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "link-counts")
