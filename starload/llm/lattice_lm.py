@@ -36,7 +36,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tables import written
+from starload.llm.tables import id_text, with_id_type, written
 
 #: Stands for the end of a document; no word can contain a space.
 END = b" "
@@ -100,12 +100,12 @@ def _encode_blocks(block_tokens: int):
 
         (index, places, held_out, ids), pending = fresh(), 0
         for batch in batches:
-            for doc_id, text, out in zip(batch["doc_id"].astype(object), batch["text"], batch["held_out"], strict=True):
+            for doc_id, text, out in zip(batch["doc_id"], batch["text"], batch["held_out"], strict=True):
                 words = words_of(text)
                 words.append(END)
                 places.append(np.fromiter(map(index.__getitem__, words), dtype=np.int32, count=len(words)))
                 held_out.append(out)
-                ids.append(None if pd.isna(doc_id) else doc_id)
+                ids.append(doc_id)
                 pending += len(words)
                 if pending >= block_tokens:
                     yield block()
@@ -178,11 +178,11 @@ def score_likelihood(docs: DataFrame, vocabulary: str, block_tokens: int = 4_000
     by the checksum of its id, is held out and not learned from. Tokens are the
     words, A-Z in lower case, and one end; ``n_known`` counts those seen in
     training. A null text has no words. An empty table gives an empty result; a row
-    that repeats an id is scored like any other. ``doc_id`` is an integer; only it and ``text`` are read.
+    that repeats an id is scored like any other. Only ``doc_id`` and ``text`` are read.
     """
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2, F.lit(False))
-    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
-    blocks = written(encoded.mapInPandas(_encode_blocks(block_tokens), f"{BLOCK_SCHEMA}, doc_ids array<long>"), "token-blocks")
+    encoded = docs.select(id_text("doc_id"), "text", held_out.alias("held_out"))
+    blocks = written(encoded.mapInPandas(_encode_blocks(block_tokens), f"{BLOCK_SCHEMA}, doc_ids array<string>"), "token-blocks")
     words = blocks.select("block_id", F.posexplode("words").alias("place", "word"))
     counted = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
     counts = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
@@ -198,5 +198,6 @@ def score_likelihood(docs: DataFrame, vocabulary: str, block_tokens: int = 4_000
 
     weighted = counts.mapInPandas(add_pieces, "word binary, n long, log_pieces double")
     wanted = words.join(weighted, "word").select(F.col("block_id").alias("of_block"), "place", "n", "log_pieces")
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("words", "counts").groupBy("block_id").cogroup(wanted.groupBy("of_block")).applyInPandas(_score_block(tokens, distinct), schema)
+    schema = "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scored = blocks.drop("words", "counts").groupBy("block_id").cogroup(wanted.groupBy("of_block")).applyInPandas(_score_block(tokens, distinct), schema)
+    return with_id_type(scored, "doc_id", docs)

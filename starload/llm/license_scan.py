@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.tables import id_text, with_id_type
+
 
 @dataclass(frozen=True)
 class Template:
@@ -153,6 +155,5 @@ def scan_licences(docs: DataFrame, agreement: float = 0.6, anchors: int = 2) ->
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return docs.select("doc_id", "text").mapInPandas(scan, schema)
+    schema = "doc_id string, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    return with_id_type(docs.select(id_text("doc_id"), "text").mapInPandas(scan, schema), "doc_id", docs)

@@ -20,10 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.tables import join_smaller, written
+from starload.llm.tables import id_text, join_smaller, row_key, with_id_type, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Blocks whose running totals are summed together, so that no task orders all blocks of a source.
@@ -139,11 +139,19 @@ def mix_sources(
 
     One row per source (not per document) goes through the driver program.
     """
-    spark = docs.sparkSession
-    sizes = written(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")),
-        "word-counts",
-    )
+    return _mix_sizes(_sizes(docs, F.col("doc_id")), weights, most_repeats, block_words, blocks_per_shard, seed)
+
+
+def _sizes(docs: DataFrame, name: Column) -> DataFrame:
+    """``doc_id, source, size`` of every document, called ``name``."""
+    words = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD)).cast("long")
+    return docs.select(name.alias("doc_id"), docs["source"].cast("string").alias("source"), words.alias("size"))
+
+
+def _mix_sizes(
+    sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int = 3, block_words: int = 1_000_000, blocks_per_shard: int = 64, seed: int = 17
+) -> DataFrame:
+    spark, sizes = sizes.sparkSession, written(sizes, "word-counts")
     totals = {r["source"]: r["words"] for r in sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     names = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = share_by_weight([totals[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], most_repeats)
@@ -181,23 +189,28 @@ def mix_sources(
         .groupBy("source_no", "block")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("pass", "shard"))), lambda x: x["shard"]).alias("shards"))
     )
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     taken = (
-        placed.select("doc_id", "size", "place", "source_no", "block")
+        placed.select(id_text("doc_id"), "size", "place", "source_no", "block")
         .join(budget.join(dealt, ["source_no", "block"], "left"), ["source_no", "block"])
         .groupBy("source_no", "block")
-        .applyInPandas(_take_documents, f"doc_id {id_type}, size long, source_no long, shards array<int>")
+        .applyInPandas(_take_documents, "doc_id string, size long, source_no long, shards array<int>")
     )
-    return taken.join(sources, "source_no").select("doc_id", "size", F.col("name").alias("source"), "source_size", "target", "shards")
+    return with_id_type(taken, "doc_id", sizes).join(sources, "source_no").select("doc_id", "size", F.col("name").alias("source"), "source_size", "target", "shards")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
     """The mixture itself: the rows of ``docs``, repeated as often as the mix
-    takes them, each shard's documents together and in random order."""
-    repeats = written(mix_sources(docs, seed=seed, **mix).select("doc_id", F.posexplode("shards").alias("repeat_no", "shard_no")), "repeats")
+    takes them, each shard's documents together and in random order.
+
+    Rows are told apart by id, text and source, so null and repeated ids lose or multiply
+    nothing. Rows that repeat all three are taken together, each equally often.
+    All columns are kept, whatever their names."""
+    key = F.xxhash64(row_key(docs), docs["source"].isNull(), docs["source"])
+    sizes = _sizes(docs, key).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    repeats = written(_mix_sizes(sizes, seed=seed, **mix).select("doc_id", F.posexplode("shards").alias("repeat_no", "shard_no")), "repeats")
     return (
-        join_smaller(docs, repeats, "doc_id")
+        join_smaller(docs.select(key.alias("doc_id"), F.struct(*(docs[c] for c in docs.columns)).alias("document")), repeats, "doc_id")
         .repartition("shard_no")
         .sortWithinPartitions("shard_no", F.xxhash64(F.lit(seed), "doc_id", "repeat_no"))
-        .select(docs.columns)
+        .select("document.*")
     )

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tables import written
+from starload.llm.tables import id_text, with_id_type, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,6 +93,6 @@ def pack_documents(
     n, words = lengths.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
     groups = max(1, -(-words // group_words), -(-n // 200_000))
     grouped = lengths.withColumn("group_no", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(groups)))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, first_word long, n_words long, bin_id long, bin_words long, offset long"
-    return grouped.select("group_no", "doc_id", "n_words").groupBy("group_no").applyInPandas(_pack_group(capacities, overhead), schema)
+    schema = "doc_id string, first_word long, n_words long, bin_id long, bin_words long, offset long"
+    packed = grouped.select("group_no", id_text("doc_id"), "n_words").groupBy("group_no").applyInPandas(_pack_group(capacities, overhead), schema)
+    return with_id_type(packed, "doc_id", docs)

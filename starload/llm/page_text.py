@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.tables import written
+from starload.llm.tables import id_text, with_id_type, written
 
 #: Elements that never hold article text.
 NOISE_TAGS = frozenset("head nav footer aside form script style noscript template iframe svg button select textarea object dialog menu".split())
@@ -262,5 +262,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append(main_text(page, rules[text]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(host_rules, "host").select("page_id", "url", "html", "rule").mapInPandas(extract, f"page_id {id_type}, url string, text string, n_chars long")
+    found = pages.join(host_rules, "host").select(id_text("page_id"), "url", "html", "rule").mapInPandas(extract, "page_id string, url string, text string, n_chars long")
+    return with_id_type(found, "page_id", pages)

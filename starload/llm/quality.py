@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starload.llm.tables import id_text, with_id_type
 from starload.llm.training_rows import held_out, training_documents
 
 FEATURES = (
@@ -184,5 +185,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, mo
             value = model.score(_feature_rows(batch["text"]))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": value, "predicted": (value >= threshold).astype("int32")})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(score, f"doc_id {id_type}, held_out boolean, score double, predicted int")
+    scored = docs.select(id_text("doc_id"), "text", held_out().alias("held_out")).mapInPandas(score, "doc_id string, held_out boolean, score double, predicted int")
+    return with_id_type(scored, "doc_id", docs)

@@ -7,7 +7,7 @@ executor, so a lost executor costs its own tasks only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
@@ -25,6 +25,22 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def id_text(column: str) -> Column:
+    """An id as text, to pass through Python: beside a null, pandas would turn integers
+    into floating point and change those beyond 2**53."""
+    return F.col(column).cast("string").alias(column)
+
+
+def with_id_type(df: DataFrame, column: str, like: DataFrame) -> DataFrame:
+    """``df`` with the ids of ``id_text`` in the type that ``like`` has for them."""
+    return df.withColumn(column, F.col(column).cast(like.schema[column].dataType))
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A number that tells rows of ``docs`` apart by id and text. It is never null; rows that repeat both share it."""
+    return F.xxhash64(docs["doc_id"].isNull(), docs["doc_id"], F.coalesce(docs["text"], F.lit("")))
+
+
 def broadcast_if_small(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
     """A written table of narrow rows, marked for broadcast while it has at most
     ``most_rows`` rows (some 100 MB); beyond that Spark shuffles both sides of its join."""

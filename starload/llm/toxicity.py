@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.tables import id_text, with_id_type
 from starload.llm.training_rows import held_out, training_documents
 
 #: Offsets of the second and third letter, and the penalty for skipped letters.
@@ -268,8 +269,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, m
             value = np.array([model.score(t) for t in batch["text"]], dtype=float)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": value, "predicted": (value >= threshold).astype("int32")})
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInPandas(score, f"doc_id {id_type}, held_out boolean, score double, predicted int")
+    scored = docs.select(id_text("doc_id"), "text", held_out().alias("held_out")).mapInPandas(score, "doc_id string, held_out boolean, score double, predicted int")
+    return with_id_type(scored, "doc_id", docs)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
