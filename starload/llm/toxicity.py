@@ -10,7 +10,11 @@ A support vector machine is trained on the words of labelled documents, which
 are represented by their kernel values with a set of landmark words. Its
 decision is linear in the subsequences, so it folds into one table of weights.
 Scoring slides the six gap patterns over a text and adds up weights word by
-word; the worst word decides. Cost is linear in the text, however long.
+word. Cost is linear in the text, however long.
+
+Two such tables are learned. One knows insults that clean texts never hold: the
+worst word decides. The other knows words that clean texts hold too, but by far
+more seldom: their share of the text's words decides.
 """
 
 from __future__ import annotations
@@ -36,6 +40,9 @@ PATTERNS = tuple((a, b, GAP_DECAY ** (b - 2)) for b in (2, 3, 4) for a in range(
 LETTER_BITS = 6
 TABLE_SIZE = 1 << (3 * LETTER_BITS)
 DROPPED = 255
+#: Letters of a word that are judged together. A longer run, such as encoded
+#: data, counts by its worst stretch, less what the worst of so many stretches exceeds others by chance.
+STRETCH = 24
 
 
 def _letter_codes() -> np.ndarray:
@@ -77,27 +84,53 @@ def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, fl
 
 
 @dataclass
-class ToxicityModel:
+class WordModel:
+    """Weights of subsequences; words whose sum and ``bias`` are above 0 are insults."""
+
     weights: np.ndarray
     bias: float
-    slope: float
 
-    def word_sums(self, codes: np.ndarray) -> np.ndarray:
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """One value per zero in ``codes``: that of the word behind it."""
         sums = np.zeros(len(codes), dtype=np.float32)
         for at, entries, weight in subsequences(codes):
             sums[at] += np.float32(weight) * self.weights[entries]
-        return np.add.reduceat(sums, np.flatnonzero(codes == 0))
+        start = np.flatnonzero(codes == 0)
+        end = np.append(start[1:], len(codes))
+        total = np.add.reduceat(sums, start)
+        for i in np.flatnonzero(end - start > STRETCH):
+            running = np.concatenate([[0.0], np.cumsum(sums[start[i] : end[i]], dtype=float)])
+            stretches = running[STRETCH:] - running[:-STRETCH]
+            total[i] = stretches.max() - stretches.std() * np.sqrt(2 * np.log(len(running) / STRETCH))
+        return total + self.bias
+
+
+@dataclass
+class ToxicityModel:
+    """``worst`` judges a text by its worst word, ``often`` by the share of insults
+    among its words, which is high from ``share`` on."""
+
+    worst: WordModel
+    often: WordModel
+    share: float
 
-    def worst_word(self, text: str | None) -> float:
-        return float(self.word_sums(letters_of(text)).max())
+    def insult_share(self, codes: np.ndarray) -> float:
+        words = np.count_nonzero((codes[:-1] == 0) & (codes[1:] != 0))
+        return float(np.count_nonzero(self.often.margins(codes) > 0) / (words + 10))
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.worst_word(text) + self.bias), -30, 30))))
+        codes = letters_of(text)
+        evidence = max(4 * float(self.worst.margins(codes).max()), 4 * (self.insult_share(codes) / self.share - 1))
+        return float(1 / (1 + np.exp(-np.clip(evidence, -30, 30))))
 
 
 _NOT_LETTERS = re.compile(r"[^\w\s]|[\d_]")
 
 
+#: Finds no insult in any word.
+NOTHING = WordModel(np.zeros(TABLE_SIZE, dtype=np.float32), -5.0)
+
+
 def _words(text: str | None) -> set[str]:
     return set(_NOT_LETTERS.sub("", (text or "").lower()).split())
 
@@ -179,32 +212,36 @@ def telling_parts(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
     return {part for part, n in here.items() if there[part] * 20 <= n and ratio(n, there[part]) > least}
 
 
-def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: int = 600, seed: int = 3) -> ToxicityModel:
-    """Train on labelled texts. Without toxic and clean examples every text scores low.
+def frequent_parts(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
+    """Word parts that are at least four times as frequent among the words of toxic texts.
 
-    The label belongs to a text, the insult to a word: the toxic texts' words
-    that hold a telling part stand for insults, the words of clean texts stand
-    against. Clean words that come out worst join the training set in further rounds.
-    """
-    nothing = ToxicityModel(np.zeros(TABLE_SIZE, dtype=np.float32), -5.0, 1.0)
-    bags = [_words(t) for t in texts]
-    toxic = [bag for bag, label in zip(bags, labels, strict=True) if label]
-    clean = [bag for bag, label in zip(bags, labels, strict=True) if not label]
-    if not toxic or not clean:
-        return nothing
-    telling = telling_parts(toxic, clean)
-    harmless = set().union(*clean)
-    positive = Counter(w for bag in toxic for w in bag - harmless if not telling.isdisjoint(_parts({w})))
-    if not positive:
-        return nothing
-    others = sorted(harmless)
-    np.random.default_rng(seed).shuffle(others)
-    all_others = letters_of(" ".join(w for w in others if len(w) > 1))
-    others = [w for w in others if len(w) > 1]
-    plus = _entries(sorted(positive, key=lambda w: (-positive[w], w))[:3000])
-    minus = dict.fromkeys(range(min(6000, len(others))))
-    entries = dict(zip(minus, _entries([others[i] for i in minus]), strict=True))
-    model = nothing
+    Each text counts a word once. The log-likelihood ratio must reach twice the logarithm
+    of the number of parts, as the words of one text don't occur independently."""
+    toxic, clean = without_copies(toxic), without_copies(clean)
+    here, texts, there = Counter(), Counter(), Counter()
+    for bag in toxic:
+        parts = Counter(part for word in bag for part in _parts({word}))
+        here.update(parts)
+        texts.update(parts.keys())
+    for bag in clean:
+        there.update(part for word in bag for part in _parts({word}) if texts[part] > 3)
+    words, others = sum(map(len, toxic)), sum(map(len, clean))
+    share = words / max(1, words + others)
+
+    def ratio(n: int, m: int) -> float:
+        return n * np.log(n / ((n + m) * share)) + (m * np.log(m / ((n + m) * (1 - share))) if m else 0.0)
+
+    return {p for p, n in here.items() if texts[p] > 3 and n * others >= 4 * (there[p] + 1) * words and ratio(n, there[p]) > 2 * np.log(len(here) + 1)}
+
+
+def _fit_words(insults: list[str], harmless: list[str], landmarks: int) -> WordModel:
+    """Train on the insults and some of the harmless words, in random order.
+    Harmless words that come out worst join the training set in further rounds."""
+    all_harmless = letters_of(" ".join(harmless))
+    plus = _entries(insults[:3000])
+    first = range(min(6000, len(harmless)))
+    entries = dict(zip(first, _entries([harmless[i] for i in first]), strict=True))
+    model = NOTHING
     for _ in range(5):
         negative = list(entries.values())
         marks = plus[: landmarks // 2] + negative[-(landmarks // 2) :]
@@ -219,21 +256,56 @@ def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: i
         weights = np.zeros(TABLE_SIZE)
         for a, (e, v) in zip(whiten @ w[:-1], marks, strict=True):
             weights[e] += a * v / max(1e-9, np.sqrt((v**2).sum()))
-        model = ToxicityModel(weights.astype(np.float32), float(w[-1]), 4.0)
-        margins = model.word_sums(all_others)[: len(others)] + w[-1]
+        model = WordModel(weights.astype(np.float32), float(w[-1]))
+        margins = model.margins(all_harmless)[: len(harmless)]
         fresh = [int(i) for i in np.argsort(-margins)[:2000] if margins[i] > -0.9 and int(i) not in entries]
         if not fresh:
             break
-        entries.update(zip(fresh, _entries([others[i] for i in fresh]), strict=True))
-    # The cut lies in the widest gap that leaves few training texts on the wrong side, close to the
-    # toxic texts: their margins are alike, while unseen clean words may come out worse than these.
-    worst_words = np.array([model.worst_word(t) for t in texts])
-    order = np.argsort(worst_words)
-    wrong = np.concatenate([[0], np.cumsum(np.where(labels[order] == 1, 1, -1))])
-    best = np.flatnonzero(wrong <= wrong.min() + len(texts) / 200)
-    ranked = np.concatenate([[worst_words.min() - 1], worst_words[order], [worst_words.max() + 1]])
-    cut = max(best, key=lambda i: ranked[i + 1] - ranked[i])
-    model.bias = -float(0.15 * ranked[cut] + 0.85 * ranked[cut + 1])
+        entries.update(zip(fresh, _entries([harmless[i] for i in fresh]), strict=True))
+    return model
+
+
+def fit_toxicity_model(texts: list[str | None], labels: np.ndarray, landmarks: int = 600, seed: int = 3) -> ToxicityModel:
+    """Train on labelled texts. Without toxic and clean examples every text scores low.
+
+    The label belongs to a text, the insult to a word: the toxic texts' words that hold a
+    telling or frequent part stand for insults, the words of clean texts stand against.
+    """
+    bags = [_words(t) for t in texts]
+    toxic = [bag for bag, label in zip(bags, labels, strict=True) if label]
+    clean = [bag for bag, label in zip(bags, labels, strict=True) if not label]
+    model = ToxicityModel(NOTHING, NOTHING, 1.0)
+    if not toxic or not clean:
+        return model
+    harmless = set().union(*clean)
+    others = sorted(harmless)
+    np.random.default_rng(seed).shuffle(others)
+    others = [w for w in others if len(w) > 1]
+
+    def insults(parts: set[str], known: set[str]) -> list[str]:
+        found = Counter(w for bag in toxic for w in bag - known if not parts.isdisjoint(_parts({w})))
+        return sorted(found, key=lambda w: (-found[w], w))
+
+    never_clean = insults(telling_parts(toxic, clean), harmless)
+    codes = [letters_of(t) for t in texts]
+    if never_clean:
+        model.worst = _fit_words(never_clean, others, landmarks)
+        # The cut lies in the widest gap that leaves few training texts on the wrong side, close to the
+        # toxic texts: their margins are alike, while unseen clean words may come out worse than these.
+        worst_words = np.array([model.worst.margins(c).max() for c in codes])
+        order = np.argsort(worst_words)
+        wrong = np.concatenate([[0], np.cumsum(np.where(labels[order] == 1, 1, -1))])
+        best = np.flatnonzero(wrong <= wrong.min() + len(texts) / 200)
+        ranked = np.concatenate([[worst_words.min() - 1], worst_words[order], [worst_words.max() + 1]])
+        cut = max(best, key=lambda i: ranked[i + 1] - ranked[i])
+        model.worst.bias -= float(0.15 * ranked[cut] + 0.85 * ranked[cut + 1])
+    parts = frequent_parts(toxic, clean)
+    rarely_clean = insults(parts, set())
+    if rarely_clean:
+        model.often = _fit_words(rarely_clean, [w for w in others if parts.isdisjoint(_parts({w}))], landmarks)
+        shares = np.array([model.insult_share(c) for c in codes])
+        # At most one clean training text in 400 lies above the cut.
+        model.share = max(0.005, 1.05 * float(np.quantile(shares[labels == 0], 1 - 1 / 400, method="higher")))
     return model
 
 
@@ -244,13 +316,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = 2_
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "label": []}, dtype=object), *batches]).sort_values("doc_id")
         model = fit_toxicity_model(list(rows["text"]), rows["label"].to_numpy(float))
-        yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "slope": [model.slope]})
+        tables = [model.worst, model.often]
+        yield pd.DataFrame({"weights": [t.weights.tobytes() for t in tables], "bias": [t.bias for t in tables], "share": model.share, "table": [0, 1]})
 
     sample = training_documents(docs, labels, "toxic", most_rows).select("doc_id", "text", "label")
-    model = sample.repartition(1).mapInPandas(fit, "weights binary, bias double, slope double").first()
-    if model is None:
+    found = sample.repartition(1).mapInPandas(fit, "weights binary, bias double, share double, table int").collect()
+    if not found:
         return fit_toxicity_model([], np.zeros(0))
-    return ToxicityModel(np.frombuffer(bytes(model["weights"]), dtype=np.float32), model["bias"], model["slope"])
+    worst, often = (WordModel(np.frombuffer(bytes(r["weights"]), dtype=np.float32), r["bias"]) for r in sorted(found, key=lambda r: r["table"]))
+    return ToxicityModel(worst, often, found[0]["share"])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, most_rows: int = 2_000) -> DataFrame:
