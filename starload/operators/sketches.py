@@ -78,6 +78,12 @@ def approx_distinct(column: str | F.Column, rsd: float = 0.01) -> F.Column:
     return F.approx_count_distinct(column, rsd)
 
 
+def distinct_sketch(column: F.Column, where: F.Column, bits: int = 16) -> F.Column:
+    """Distinct count of the values ``where`` holds, from a sketch of ``2**bits`` small registers.
+    Its buffer is one binary value, so many can be kept side by side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(where, column), F.lit(bits)))
+
+
 def approx_quantiles(column: str | F.Column, probabilities: list[float], accuracy: int = 10000) -> F.Column:
     """Approximate quantiles with rank error at most N / accuracy."""
     return F.percentile_approx(column, probabilities, accuracy)

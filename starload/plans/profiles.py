@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.keys import id_shape
-from starload.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from starload.operators.sketches import approx_distinct, approx_quantiles, distinct_sketch, heavy_hitters
 from starload.plans import sqlrules
 from starload.plans.keyframes import all_key_columns
 from starload.session import written
@@ -54,27 +54,15 @@ def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_distincts(df: DataFrame, table: str) -> DataFrame:
-    """Estimated distinct non-null values per column.
-
-    The columns are stacked into one long (column, value hash) frame so a
-    single HyperLogLog++ aggregate per column group does the work; each task
-    first folds its rows into one sketch per column.
-    """
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
-        )
-        for c in df.columns
-    ]
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return long.groupBy("column_name").agg(approx_distinct("h", 0.004).cast("double").alias("distinct_estimate")).select(
-        F.lit(table).alias("table_name"), "column_name", "distinct_estimate"
-    )
+    """Estimated distinct non-null values per column, from one sketch per column in a single pass."""
+    sketches = [distinct_sketch(F.xxhash64(F.col(c)), F.col(c).isNotNull()).alias(c) for c in df.columns]
+    found = df.agg(*sketches)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(0)).cast("double").alias("distinct_estimate")) for c in df.columns]
+    return found.select(F.explode(F.array(*entries)).alias("e")).select(F.lit(table).alias("table_name"), "e.*")
 
 
 def approx_distinct_per_column(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct non-null values of every raw column (HyperLogLog++, standard error 0.4%)."""
+    """Estimated distinct non-null values of every raw column (standard error 0.4%)."""
     raw = read_raw_star(spark, source_dir)
     return _union([approx_column_distincts(raw[t], t) for t in ECOMMERCE_STAR.table_names])
 
