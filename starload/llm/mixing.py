@@ -1,7 +1,7 @@
 """Mixing sources to target weights with a hypergeometric splitting tree.
 
 Each source is dealt into blocks of about ``block_words`` words by a hash of
-the document id, which is a random permutation that every run repeats. A
+the document's id, text and source, which is a random permutation that every run repeats. A
 source's target becomes an exact quota of blocks: whole passes over all its
 blocks, then blocks in order until the rest is used up, the last one in part.
 
@@ -139,13 +139,18 @@ def mix_sources(
 
     One row per source (not per document) goes through the driver program.
     """
-    return _mix_sizes(_sizes(docs, F.col("doc_id")), weights, most_repeats, block_words, blocks_per_shard, seed)
+    return _mix_sizes(_sizes(docs, docs["doc_id"]), weights, most_repeats, block_words, blocks_per_shard, seed)
+
+
+def _mix_key(docs: DataFrame) -> Column:
+    """Decides a document's place in the mix: its id, text and source."""
+    return F.xxhash64(row_key(docs), docs["source"].isNull(), docs["source"])
 
 
 def _sizes(docs: DataFrame, name: Column) -> DataFrame:
-    """``doc_id, source, size`` of every document, called ``name``."""
+    """``doc_id, mix_key, source, size`` of every document, called ``name``."""
     words = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(WORD)).cast("long")
-    return docs.select(name.alias("doc_id"), docs["source"].cast("string").alias("source"), words.alias("size"))
+    return docs.select(name.alias("doc_id"), _mix_key(docs).alias("mix_key"), docs["source"].cast("string").alias("source"), words.alias("size"))
 
 
 def _mix_sizes(
@@ -161,7 +166,7 @@ def _mix_sizes(
         "source_no long, name string, source_size long, target double, blocks long, passes int, rest double",
     )
 
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key"), 11) / F.lit(float(2**53))
     placed = (
         sizes.join(sources, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("place", place)
@@ -205,8 +210,8 @@ def mixed_documents(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
     Rows are told apart by id, text and source, so null and repeated ids lose or multiply
     nothing. Rows that repeat all three are taken together, each equally often.
     All columns are kept, whatever their names."""
-    key = F.xxhash64(row_key(docs), docs["source"].isNull(), docs["source"])
-    sizes = _sizes(docs, key).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    key = _mix_key(docs)
+    sizes = _sizes(docs, key).groupBy("doc_id", "mix_key", "source").agg(F.sum("size").alias("size"))
     repeats = written(_mix_sizes(sizes, seed=seed, **mix).select("doc_id", F.posexplode("shards").alias("repeat_no", "shard_no")), "repeats")
     return (
         join_smaller(docs.select(key.alias("doc_id"), F.struct(*(docs[c] for c in docs.columns)).alias("document")), repeats, "doc_id")
