@@ -48,6 +48,13 @@ def test_names_spelled_alike(spark):
     assert {tuple(r) for r in got.collect()} == want and got.count() == len(want) > 40
 
 
+def test_forms_of_names_are_never_broadcast(spark):
+    names = spark.createDataFrame([("mary smith",), ("mary smyth",)], "Customer_Name string")
+    plan = names_spelled_alike(names)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "form" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_priority_sample(spark):
     rng = random.Random(1)
     rows = [(i, rng.paretovariate(1.2) * rng.choice([1, 1, 1, -1]), i % 3) for i in range(3000)] + [(1, 5.0, 0)] * 400
