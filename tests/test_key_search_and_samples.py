@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starload.operators.changes import signed_changes, with_changes
 from starload.operators.publish import TableStore
 from starload.operators.sampling import priority_sample
+from starload.plans.keysearch import _repeating, candidate_keys
 from starload.plans.layout import SEARCH_KEYS, write_multi_key_copy
 from starload.plans.samename import names_spelled_alike
 from starload.session import written
@@ -55,6 +57,30 @@ def test_forms_of_names_are_never_broadcast(spark):
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
 
 
+def test_candidate_keys_of_a_table_larger_than_a_slice(spark):
+    rows = [(i // 20, i % 20, i // 400, (i * 7) % 400, -0.0 if i % 2 else 0.0, None if i == 5 else i) for i in range(2000)]
+    table = spark.createDataFrame(rows + rows[:50], "a int, b int, c int, d int, e double, f int")
+    want = []
+    for size in (1, 2, 3):
+        for s in combinations(range(5), size):
+            if not any(set(k) <= set(s) for k in want) and len({tuple(r[i] for i in s) for r in rows}) == len(rows):
+                want.append(s)
+    assert len(want) > 1
+    for slice_rows in (100, 5000):
+        assert candidate_keys(table, slice_rows=slice_rows) == [tuple("abcdef"[i] for i in s) for s in want]
+
+
+def test_column_sets_share_one_shuffle_of_the_rows(spark, monkeypatch):
+    """However many sets are tried, each row is shuffled once."""
+    plans = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    table = spark.createDataFrame([(1, 1, 2), (1, 2, 2), (1, 1, 4)], "a int, b int, c int")
+    assert _repeating(table, {"a": [("a", "b"), ("a", "c"), ("a", "b", "c")]}) == {("a", "b"), ("a", "c")}
+    initial = plans[0].split("Generate")
+    assert len(initial) == 2 and "Exchange" in initial[1] and initial[0].count("Exchange") == 1
+
+
 def test_priority_sample(spark):
     rng = random.Random(1)
     rows = [(i, rng.paretovariate(1.2) * rng.choice([1, 1, 1, -1]), i % 3) for i in range(3000)] + [(1, 5.0, 0)] * 400
