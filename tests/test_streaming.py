@@ -19,6 +19,7 @@ from starload.streaming.facts import (
     publish_dimensions,
     read_batches,
     run_constraint_monitor,
+    run_daily_counts,
     run_fact_stream,
 )
 
@@ -71,6 +72,23 @@ def test_constraint_monitor_counts_every_check(spark, scratch_dir):
     assert got["null_key:Cust_id"] == fact.where("Cust_id is null").count()
 
 
+def test_daily_counts_add_up_over_batches_and_restarts(spark, scratch_dir):
+    src = f"{data_root()}/sf0.001"
+    files = _split_files(read_raw(spark, src, "market_fact"), f"{scratch_dir}/all", 2)
+    os.makedirs(f"{scratch_dir}/arriving")
+    kept = publish_dimensions(spark, src, TableStore(spark, f"{scratch_dir}/star"))
+    for f in files:
+        os.link(f"{scratch_dir}/all/{f}", f"{scratch_dir}/arriving/{f}")
+        for _ in range(2):  # the second run finds nothing new
+            run_daily_counts(spark, f"{scratch_dir}/arriving", kept, f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    accepted = accept_star(raw_tables(spark, src, ECOMMERCE_STAR)).fact.groupBy(F.to_date("Loaded_At")).count()
+    got = TableStore(spark, f"{scratch_dir}/out").read("result")
+    assert _rows(got.where("accepted > 0").select("load_day", "accepted")) == _rows(accepted)
+    assert got.agg(F.sum("rows"), F.sum(F.col("accepted") + F.col("rejected"))).first()[:] == (read_raw(spark, src, "market_fact").count(),) * 2
+    # Each batch was counted by itself, so no rows wait in a join of the stream.
+    assert spark.read.parquet(f"{scratch_dir}/out/daily-counts").select("batch_id").distinct().count() == 2
+
+
 def test_customer_stream_any_arrival_order(spark, scratch_dir):
     src = f"{data_root()}/sf0.01"
     lines = read_raw(spark, src, "export_lines")
