@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from starload.llm.token_alignment import align_tokenizers, byte_level_alphabet
+from starload.llm.token_alignment import PartAligner, TokenizerPair, align_parts, align_tokenizers, byte_level_alphabet
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTE_LEVEL, PIECES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -63,3 +64,19 @@ def test_alignment_matches_brute_force(spark):
         got = align_tokenizers(docs, BYTE_LEVEL, PIECES, most_bytes=20_000, most_pairs=most_pairs).collect()
         assert sorted((r["doc_id"] or 0, *[r[c] for c in columns]) for r in got) == want
     assert align_tokenizers(docs.limit(0), BYTE_LEVEL, PIECES).count() == 0
+
+
+def test_parts_of_earlier_texts_are_not_encoded_again():
+    with open(BYTE_LEVEL, encoding="utf-8") as a, open(PIECES, "rb") as b:
+        pair = TokenizerPair(a.read(), b.read())
+    encoded, encode = [], pair.encode
+    pair.encode = lambda parts: encoded.extend(parts) or encode(parts)
+    aligner = PartAligner(pair, most_kept=4)
+    # The part with a combining accent is changed by one tokenizer, the long one isn't remembered.
+    batches = [[" the", " cat", " cafe\u0301", " " + "x" * 50], [" cat", " hat", " cafe\u0301"], [" " + "x" * 50, " the", " hat"], [" sat", " on", " mats", " cat"], [" the"]]
+    expected_new = [4, 1, 1, 3, 1]
+    for parts, new in zip(batches, expected_new, strict=True):
+        encoded.clear()
+        got = aligner.align(pa.array(parts))
+        assert len(encoded) == new
+        assert got.to_pylist() == align_parts(pair, pa.array(parts)).to_pylist()
