@@ -1,9 +1,11 @@
 """How fact rows are joined to dimensions too large to be sent to every task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from starload.plans.acceptance import accepted_rows
+from starload.plans.acceptance import accepted_rows, denormalize
 from starload.session import written
 from starload.sources.tables import RAW_SCHEMAS
 from starload.spec import ECOMMERCE_STAR
@@ -27,3 +29,10 @@ def test_rows_are_accepted_without_shuffling_them(spark, small_broadcasts):
     accepted = accepted_rows(fact, dimensions)
     assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, accepted.select(*KEYS, "note").collect())) == sorted(known)
+
+
+def test_widest_dimension_is_joined_last(spark):
+    tables = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in ECOMMERCE_STAR.table_names}
+    wide = denormalize(tables[ECOMMERCE_STAR.fact], tables)
+    joins = re.findall(r"Join Inner, \((\w+)#", wide._jdf.queryExecution().analyzed().toString())
+    assert joins == ["Cust_id", "Prod_id", "Ord_id", "Ship_id"]
