@@ -202,3 +202,21 @@ def test_guard_refuses_bad_writes(spark, scratch_dir):
     assert store.read("market_fact").count() == 2 * n
     dup = store.read("cust_dimen")
     assert not any(r.applied for r in guarded_append(store, "cust_dimen", dup).collect())
+
+
+def test_restart_publishes_what_was_written_completely(spark, scratch_dir):
+    raw = raw_tables(spark, f"{data_root()}/sf0.001")
+    store = TableStore(spark, scratch_dir)
+
+    def hook(name):
+        if name == "commit:prod_dimen":
+            raise Stop(name)
+
+    with pytest.raises(Stop):
+        run_load_star_quarantine(spark, raw, store, "load", on_stage=hook)
+    steps = []
+    run_load_star_quarantine(spark, raw, store, "load", on_stage=steps.append)
+    assert steps == ["commit:prod_dimen", "commit:shipping_dimen", "commit:quarantine", "commit:market_fact"]
+    steps.clear()
+    run_load_star_quarantine(spark, raw, store, "another load", on_stage=steps.append)
+    assert "stage:market_fact" in steps
